@@ -1,9 +1,55 @@
-"""Runnable streaming jobs over a folder of raw exports."""
+"""Runnable streaming jobs over a folder of raw exports.
 
+Each function streams one raw table from ``tables_dir`` until all of it is
+consumed (an available-now trigger), keeping progress and state under a fresh
+folder of the session's checkpoint root, and returns the current result.
+"""
 
-def run_incremental_order_upsert(spark, tables_dir):
-    raise NotImplementedError
+from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
 
-run_streaming_monthly_revenue = run_streaming_order_status_counts = run_incremental_order_upsert
-run_streaming_category_revenue = run_streaming_payment_totals = run_incremental_order_upsert
+from marketstar.operators.cleaning import build_dim_products
+from marketstar.runtime import scratch_folder
+from marketstar.sources.raw import read_raw_table
+from marketstar.streaming import lines, orders
+from marketstar.streaming.versions import stream_raw_table
+
+
+def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    base = scratch_folder(spark, purpose)
+    return f"{base}/table", f"{base}/progress"
+
+
+def run_incremental_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target, progress = _folders(spark, "order-upsert")
+    orders.upsert_order_versions(stream_raw_table(spark, tables_dir, "raw_orders"),
+                                 read_raw_table(spark, tables_dir, "raw_payments"), target, progress)
+    return orders.read_order_facts(spark, target)
+
+
+def run_streaming_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target, progress = _folders(spark, "monthly-revenue")
+    orders.stream_monthly_revenue(stream_raw_table(spark, tables_dir, "raw_orders"),
+                                  read_raw_table(spark, tables_dir, "raw_payments"), target, progress)
+    return orders.read_monthly_revenue(spark, target)
+
+
+def run_streaming_order_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target, progress = _folders(spark, "status-counts")
+    orders.stream_order_status_counts(stream_raw_table(spark, tables_dir, "raw_orders"), target, progress)
+    return orders.read_order_status_counts(spark, target)
+
+
+def run_streaming_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target, progress = _folders(spark, "category-revenue")
+    products = build_dim_products(read_raw_table(spark, tables_dir, "raw_products"),
+                                  read_raw_table(spark, tables_dir, "category_translation"))
+    lines.stream_category_revenue(stream_raw_table(spark, tables_dir, "raw_order_items"), products, target, progress)
+    return lines.read_category_revenue(spark, target)
+
+
+def run_streaming_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target, progress = _folders(spark, "payment-totals")
+    lines.stream_payment_totals(stream_raw_table(spark, tables_dir, "raw_payments"), target, progress)
+    return lines.read_payment_totals(spark, target)
