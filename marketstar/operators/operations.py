@@ -15,6 +15,7 @@ from marketstar.operators.revenue import orders_per_customer
 
 # Rank error of the bounded-memory percentile sketch: 1 / accuracy of n.
 SKETCH_ACCURACY = 10_000
+PERCENTILE_PLACES = 6
 
 
 def _delivered(fact_orders: DataFrame) -> DataFrame:
@@ -27,14 +28,17 @@ def delivery_summary(fact_orders: DataFrame) -> DataFrame:
     Percentiles interpolate linearly between neighbours (continuous
     percentiles). The exact aggregate keeps one counter per distinct day value,
     so its memory is bounded by the span of delivery days, not by row count.
+    With whole-day values and one-decimal levels the exact percentile has at
+    most one decimal, so rounding to six places only removes the binary noise
+    of the interpolation.
     """
     days = F.col("delivery_time_days")
     return (_delivered(fact_orders)
             .agg(F.sum(days).alias("_sum"), F.count(days).alias("_n"),
                  F.percentile(days, [0.5, 0.9]).alias("_p"))
             .select(rounded_ratio(F.col("_sum"), F.col("_n")).alias("avg_delivery_days"),
-                    F.col("_p")[0].cast("double").alias("median_delivery_days"),
-                    F.col("_p")[1].cast("double").alias("p90_delivery_days")))
+                    F.round(F.col("_p")[0], PERCENTILE_PLACES).cast("double").alias("median_delivery_days"),
+                    F.round(F.col("_p")[1], PERCENTILE_PLACES).cast("double").alias("p90_delivery_days")))
 
 
 def approx_delivery_percentiles(fact_orders: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:

@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.operators import categories, cleaning, customers, operations, pareto, quality, revenue, rfm
+from marketstar.operators import (
+    categories,
+    cleaning,
+    customers,
+    operations,
+    pareto,
+    prediction,
+    quality,
+    revenue,
+    rfm,
+)
 from marketstar.plans import jobs
 from marketstar.runtime import scratch_folder
 from marketstar.sources.raw import read_raw_table, read_raw_tables
@@ -279,4 +289,4 @@ def run_refresh_star_tables(spark: SparkSession, tables_dir: str, database: str
 
 
 def run_predict_customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raise NotImplementedError
+    return prediction.predict_customer_lifetime_value(_orders(spark, tables_dir))
