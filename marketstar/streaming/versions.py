@@ -50,25 +50,14 @@ def stream_raw_table(spark: SparkSession, tables_dir: str, name: str,
     return conform(reader.parquet(path), RAW_SCHEMAS[name])
 
 
-def _plain(value):
-    if value is None:
-        return None
-    try:
-        if pd.isna(value):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime()
-    return value
-
-
 def latest_version_changes(versions: DataFrame, key: str, version: str) -> DataFrame:
     """Per ``key``, emit retract/add change rows whenever a strictly newer ``version`` arrives.
 
     ``versions`` is a streaming DataFrame; every column other than ``key``
     is carried along. Output: ``key``, the carried columns, and ``_change``.
-    State holds one row per key: the current version.
+    State holds one row per key: the current version. The state function is
+    self-contained (it refers to nothing in this package), so Python workers
+    run it without this library installed.
     """
     carried = [f for f in versions.schema.fields if f.name != key]
     names = [f.name for f in carried]
@@ -76,25 +65,40 @@ def latest_version_changes(versions: DataFrame, key: str, version: str) -> DataF
     state_schema = T.StructType(carried)
     out_schema = T.StructType([key_field, *carried, T.StructField(CHANGE, T.IntegerType())])
     at = names.index(version)
+    columns = [key, *names, CHANGE]
+    if versions.columns != columns[:-1]:
+        versions = versions.select(*columns[:-1])
 
     def track(key_value, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        stamps = rows[version]
-        if stamps.isna().all():
+        def plain(value):
+            if value is None or value is pd.NaT:
+                return None
+            if isinstance(value, float) and value != value:
+                return None
+            if isinstance(value, pd.Timestamp):
+                return value.to_pydatetime()
+            return value
+
+        newest = None
+        for frame in batches:
+            for row in frame.itertuples(index=False, name=None):
+                stamp = row[at + 1]
+                if stamp is None or stamp is pd.NaT:
+                    continue
+                if newest is None or stamp > newest[at + 1]:
+                    newest = row
+        if newest is None:
             return
-        newest = rows.iloc[int(stamps.to_numpy().argmax())] if not stamps.isna().any() \
-            else rows.loc[stamps.idxmax()]
-        new_values = tuple(_plain(newest[c]) for c in names)
-        out = []
+        new_values = tuple(plain(v) for v in newest[1:])
+        rows = []
         if state.exists:
             current = tuple(state.get)
             if not new_values[at] > current[at]:
                 return
-            out.append((key_value[0], *current, -1))
-        out.append((key_value[0], *new_values, 1))
+            rows.append((key_value[0], *current, -1))
+        rows.append((key_value[0], *new_values, 1))
         state.update(new_values)
-        yield pd.DataFrame.from_records(out, columns=[key, *names, CHANGE])
+        yield pd.DataFrame.from_records(rows, columns=columns)
 
     return versions.groupBy(key).applyInPandasWithState(
         track, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
