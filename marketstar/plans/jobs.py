@@ -82,7 +82,8 @@ def write_layout(spark: SparkSession, star: Star, out_folder: str) -> DataFrame:
     return layout_month_counts(spark, out_folder)
 
 
-def refresh_star_tables(spark: SparkSession, star_folder: str, database: str) -> DataFrame:
+def refresh_star_tables(spark: SparkSession, star_folder: str, database: str,
+                        location: str | None = None) -> DataFrame:
     """Full refresh of the warehouse tables from a cleaned star folder.
 
     All four table folders are resolved before anything changes (a missing
@@ -90,8 +91,7 @@ def refresh_star_tables(spark: SparkSession, star_folder: str, database: str) ->
     refused as a whole or done parents first.
     """
     star = read_star_parquet(spark, star_folder)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    return refresh_star(spark, star, database)
+    return refresh_star(spark, star, database, location)
 
 
 REPORT_VIEWS = ("rfm_segments_summary", "vw_monthly_kpis", "vw_customer_pareto")

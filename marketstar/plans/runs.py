@@ -285,7 +285,7 @@ def run_refresh_star_tables(spark: SparkSession, tables_dir: str, database: str
     """Clean into a fresh star folder, then refresh the warehouse tables from it."""
     star_folder = scratch_folder(spark, "star")
     jobs.clean_raw_to_star(spark, read_raw_tables(spark, tables_dir), star_folder).collect()
-    return jobs.refresh_star_tables(spark, star_folder, database)
+    return jobs.refresh_star_tables(spark, star_folder, database, scratch_folder(spark, "warehouse"))
 
 
 def run_predict_customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:

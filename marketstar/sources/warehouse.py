@@ -8,7 +8,7 @@ rerun after a stop give the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.operators.cleaning import Star
@@ -30,24 +30,35 @@ def create_star_tables(spark: SparkSession, database: str, location: str | None
         spark.sql(f"CREATE TABLE `{database}`.`{name}` ({_ddl(name)}) USING parquet")
 
 
-def refresh_star(spark: SparkSession, star: Star, database: str) -> DataFrame:
-    """Replace the four tables of ``database`` by the star, or refuse the whole load.
+def ensure_star_tables(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create the database and any missing star table with its fixed types; keep existing ones."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    for name in STAR_TABLES:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(name)}) USING parquet")
+
+
+def refresh_star(spark: SparkSession, star: Star, database: str, location: str | None = None) -> DataFrame:
+    """Replace the contents of the four tables of ``database`` by the star, or refuse the whole load.
 
-    The six key constraints are checked first; the check's result is one row
-    per constraint. With any violation nothing is written and every table is
-    reported 'refused' with 0 rows loaded. Otherwise each table is overwritten,
-    parents first, and reported 'loaded' with its new row count.
+    The six key constraints are checked first (their result is six counts,
+    the only data brought to the driver). With any violation nothing is
+    written and every table is reported 'refused' with 0 rows loaded.
+    Otherwise each table's contents are overwritten, parents first, and
+    reported 'loaded' with the row count observed during the write.
     """
     violations = {r["constraint"]: r["violations"] for r in check_constraints(star).collect()}
-    refused = any(v for v in violations.values())
+    if any(violations.values()):
+        results = [(name, "refused", 0) for name in STAR_TABLES]
+        return spark.createDataFrame(results, "table_name string, status string, rows_loaded bigint")
+    ensure_star_tables(spark, database, location)
     results = []
     for name, df in star.tables().items():
-        if refused:
-            results.append((name, "refused", 0))
-            continue
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
-        loaded = spark.table(f"`{database}`.`{name}`").count()
-        results.append((name, "loaded", loaded))
+        seen = Observation(f"loaded_{name}")
+        columns = STAR_SCHEMAS[name].fieldNames()
+        (df.select(*columns).observe(seen, F.count(F.lit(1)).alias("rows"))
+         .write.insertInto(f"`{database}`.`{name}`", overwrite=True))
+        results.append((name, "loaded", int(seen.get["rows"])))
     return spark.createDataFrame(results, "table_name string, status string, rows_loaded bigint")
 
 
