@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketstar.operators import categories, customers, operations, revenue, rfm
 from marketstar.operators.cleaning import Star, build_star
 from marketstar.operators.pareto import customer_pareto
+from marketstar.runtime import checkpoint_root
 from marketstar.sources.raw import RawTables
 from marketstar.sources.star_io import (
     read_star_parquet,
@@ -23,6 +24,17 @@ from marketstar.sources.star_io import (
 from marketstar.sources.warehouse import layout_month_counts, refresh_star, write_star_layout
 
 
+def materialize(star: Star) -> Star:
+    """Compute each star table once and cut its lineage with a reliable checkpoint.
+
+    Jobs that run many reports over one star use this, so the cleaning plan
+    runs once per table rather than once per report, and a lost executor
+    re-reads checkpoint files instead of recomputing the cleaning.
+    """
+    checkpoint_root(star.fact_orders.sparkSession)
+    return Star(**{name: df.checkpoint(eager=True) for name, df in star.tables().items()})
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

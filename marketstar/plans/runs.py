@@ -256,17 +256,18 @@ def run_constraint_violation_rows(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_checks(read_raw_table(spark, tables_dir, "raw_orders"), _star(spark, tables_dir))
+    star = jobs.materialize(_star(spark, tables_dir))
+    return quality.quality_checks(read_raw_table(spark, tables_dir, "raw_orders"), star)
 
 
 # Whole jobs
 
 def run_analysis_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.run_analysis_reports(_star(spark, tables_dir))
+    return jobs.run_analysis_reports(jobs.materialize(_star(spark, tables_dir)))
 
 
 def run_register_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.register_report_views(spark, _star(spark, tables_dir))
+    return jobs.register_report_views(spark, jobs.materialize(_star(spark, tables_dir)))
 
 
 def run_clean_raw_to_star(spark: SparkSession, tables_dir: str) -> DataFrame:
