@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 from marketstar.functions.time import TIMESTAMP_PATTERN
-from marketstar.operators.cleaning_sql import PARSED_ORDERS_CTE, parsed_orders_cte, with_star
+from marketstar.operators.cleaning_sql import (
+    PARSED_ORDERS_CTE,
+    TABLE_ROW_COUNTS_SQL,
+    parsed_orders_cte,
+    with_star,
+)
 
 DUPLICATE_ORDER_IDS_SQL = f"""WITH {PARSED_ORDERS_CTE}
 SELECT order_id, count(*) AS count FROM (SELECT DISTINCT * FROM parsed_orders)
@@ -115,3 +120,10 @@ UNION ALL SELECT 'missing_orders', count(*) FROM fact_order_items i
   WHERE NOT EXISTS (SELECT 1 FROM fact_orders o WHERE o.order_id = i.order_id)
 UNION ALL SELECT 'null_payments', CAST(count_if(payment_value IS NULL) AS BIGINT) FROM fact_orders
 UNION ALL SELECT 'negative_delivery_days', CAST(count_if(delivery_time_days < 0) AS BIGINT) FROM fact_orders""")
+
+REFRESH_STAR_TABLES_SQL = f"""
+SELECT t.table_name,
+       CASE WHEN v.bad > 0 THEN 'refused' ELSE 'loaded' END AS status,
+       CASE WHEN v.bad > 0 THEN 0 ELSE t.rows END AS rows_loaded
+FROM ({TABLE_ROW_COUNTS_SQL}) t,
+     (SELECT sum(violations) AS bad FROM ({CHECK_CONSTRAINTS_SQL})) v"""

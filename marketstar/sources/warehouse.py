@@ -62,24 +62,30 @@ def refresh_star(spark: SparkSession, star: Star, database: str, location: str |
     return spark.createDataFrame(results, "table_name string, status string, rows_loaded bigint")
 
 
-def write_star_layout(star: Star, folder: str, line_files: int | None = None) -> None:
+def write_star_layout(star: Star, folder: str, files: int | None = None) -> None:
     """Write the star laid out for time and key access.
 
     ``fact_orders`` is partitioned by ``order_month`` (a NULL month gets its
     own partition), so a filter on the month reads only matching folders.
-    ``fact_order_items`` is range-partitioned and sorted by ``order_id``:
-    every file holds one contiguous id range, so Parquet min/max statistics
-    skip files for lookups by order. Dimensions are written plainly.
+    Rows are range-partitioned by month, customer and purchase time first:
+    a busy month is spread over many tasks and files instead of one, and each
+    file covers a contiguous customer range, so Parquet min/max statistics
+    skip files for lookups by customer. ``fact_order_items`` is range-clustered
+    by ``order_id`` the same way, so each file holds one contiguous id range.
+    Dimensions are written plainly. ``files`` sets the number of ranges
+    (default: the session's shuffle partition count).
     """
     base = folder.rstrip("/")
     star.dim_customers.write.mode("overwrite").parquet(f"{base}/dim_customers")
     star.dim_products.write.mode("overwrite").parquet(f"{base}/dim_products")
-    (star.fact_orders.repartition("order_month")
-     .sortWithinPartitions("order_month", "customer_id", "order_purchase_timestamp")
+
+    def ranged(df: DataFrame, *cols: str) -> DataFrame:
+        spread = df.repartitionByRange(files, *cols) if files else df.repartitionByRange(*cols)
+        return spread.sortWithinPartitions(*cols)
+
+    (ranged(star.fact_orders, "order_month", "customer_id", "order_purchase_timestamp")
      .write.mode("overwrite").partitionBy("order_month").parquet(f"{base}/fact_orders"))
-    lines = star.fact_order_items
-    lines = lines.repartitionByRange(line_files, "order_id") if line_files else lines.repartitionByRange("order_id")
-    (lines.sortWithinPartitions("order_id", "product_id", "seller_id")
+    (ranged(star.fact_order_items, "order_id", "product_id")
      .write.mode("overwrite").parquet(f"{base}/fact_order_items"))
 
 

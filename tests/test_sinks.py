@@ -115,3 +115,13 @@ def test_analysis_batch_counts_every_report(spark, star):
     counts = dict(jobs.run_analysis_reports(star).collect())
     assert len(counts) == 17
     assert counts["monthly_revenue"] == 4 and counts["rfm_base"] == 8 and counts["table_row_counts"] == 4
+
+
+def test_create_star_tables_gives_empty_typed_tables(spark, scratch):
+    from marketstar.sources.warehouse import create_star_tables
+
+    create_star_tables(spark, "wh_fresh", str(scratch / "wh_fresh"))
+    for name, schema in STAR_SCHEMAS.items():
+        table = spark.table(f"wh_fresh.{name}")
+        assert table.count() == 0
+        assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in schema]
