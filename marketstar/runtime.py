@@ -15,8 +15,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _is_remote(spark: SparkSession) -> bool:
+    return ".connect." in type(spark).__module__
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set from ``spark.checkpoint.dir`` if needed."""
+    """The session's checkpoint folder, set from ``spark.checkpoint.dir`` if needed.
+
+    A Spark Connect session has no local SparkContext; the server's setting
+    applies there and must be present.
+    """
+    if _is_remote(spark):
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
+        return configured
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
