@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the star schema, used to test the Spark operators.
+"""The star schema stated a second time as plain SQL (DuckDB dialect), used to test the Spark operators.
 
 The statements read the raw tables by their names (``raw_orders``,
 ``raw_payments`` ...) and rebuild the star with plain SQL, independently of

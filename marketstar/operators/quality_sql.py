@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks."""
+"""The data-quality checks stated a second time as plain SQL (DuckDB dialect), for the tests."""
 
 from __future__ import annotations
 

@@ -42,7 +42,7 @@ def refresh_star(spark: SparkSession, star: Star, database: str, location: str |
     """Replace the contents of the four tables of ``database`` by the star, or refuse the whole load.
 
     The six key constraints are checked first (their result is six counts,
-    the only data brought to the driver). With any violation nothing is
+    the only data brought to the Spark driver). With any violation nothing is
     written and every table is reported 'refused' with 0 rows loaded.
     Otherwise each table's contents are overwritten, parents first, and
     reported 'loaded' with the row count observed during the write.
