@@ -7,7 +7,7 @@ look at every order with a known delivery time, paid or not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.functions import percent, rounded_ratio
@@ -74,10 +74,10 @@ def delivery_by_state(fact_orders: DataFrame, dim_customers: DataFrame, n: int =
 def order_status_breakdown(fact_orders: DataFrame) -> DataFrame:
     """Order count and share of all orders per status text, most frequent first.
 
-    The share's denominator is a window over the per-status counts: one row
-    per distinct status text, a small set.
+    The share's denominator is a scalar subquery over the per-status counts,
+    so no step gathers the statuses into one task.
     """
     counts = fact_orders.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
-    total = F.sum("orders").over(Window.partitionBy())
+    total = counts.agg(F.sum("orders")).scalar()
     return (counts.select("order_status", "orders", percent(F.col("orders"), total).alias("pct"))
             .orderBy(F.col("orders").desc(), F.col("order_status").asc_nulls_last()))

@@ -17,7 +17,7 @@ not with orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,6 +147,6 @@ def read_order_status_counts(spark: SparkSession, target: str) -> DataFrame:
     log = read_change_log(spark, target, STATUS_DELTA_SCHEMA)
     counts = (log.groupBy("order_status").agg(F.sum("orders_delta").cast("long").alias("orders"))
               .where(F.col("orders") > 0))
-    total = F.sum("orders").over(Window.partitionBy())
+    total = counts.agg(F.sum("orders")).scalar()
     return (counts.select("order_status", "orders", percent(F.col("orders"), total).alias("pct"))
             .orderBy(F.col("orders").desc(), F.col("order_status").asc_nulls_last()))
