@@ -1,12 +1,11 @@
 """Streaming building blocks: sources, version tracking and per-batch change logs.
 
 Order exports can deliver an order several times: repeats, newer versions,
-and older versions arriving late. ``latest_version_changes`` keeps each
-order's current version in Spark's checkpointed state store and turns every
-arrival of a strictly newer version into two change rows: the old version
-retracted (``_change = -1``) and the new one added (``+1``). Aggregates built
-from those changes move an order between months or statuses correctly, and
-late or repeated versions produce no change at all.
+and older versions arriving late. ``latest_version_changes`` turns the stream
+of versions into change rows: each version is added once and retracted once a
+newer version of its order is known. Aggregates built from those changes move
+an order between months or statuses correctly, and late or repeated versions
+leave them unchanged.
 
 Each micro-batch's output is written under its own ``batch_id`` folder with
 overwrite, so a batch replayed after a failure replaces what its first
@@ -17,13 +16,12 @@ exactly-once results across stops and restarts.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marketstar.sources.raw import RAW_SCHEMAS, conform, table_path
 
@@ -51,57 +49,30 @@ def stream_raw_table(spark: SparkSession, tables_dir: str, name: str,
 
 
 def latest_version_changes(versions: DataFrame, key: str, version: str) -> DataFrame:
-    """Per ``key``, emit retract/add change rows whenever a strictly newer ``version`` arrives.
-
-    ``versions`` is a streaming DataFrame; every column other than ``key``
-    is carried along. Output: ``key``, the carried columns, and ``_change``.
-    State holds one row per key: the current version. The state function is
-    self-contained (it refers to nothing in this package), so Python workers
-    run it without this library installed.
+    """Change rows that keep per-``key`` aggregates equal to those of each key's latest version.
+
+    ``versions`` is a streaming DataFrame; rows equal in ``key`` and
+    ``version`` are copies. Every distinct version is added once
+    (``_change = +1``) and retracted once (``-1``) as soon as a newer version
+    of the same key has been seen, in the same batch or any earlier one. So
+    for each key exactly its newest version stays counted, whatever the
+    arrival order, and a late older version nets to zero. A NULL version
+    counts as older than any other.
+
+    Built only from Spark's stateful streaming operators (de-duplication and
+    a stream-stream self-join on the key), with state in the checkpoint; each
+    micro-batch costs in proportion to its own rows.
     """
-    carried = [f for f in versions.schema.fields if f.name != key]
-    names = [f.name for f in carried]
-    key_field = versions.schema[key]
-    state_schema = T.StructType(carried)
-    out_schema = T.StructType([key_field, *carried, T.StructField(CHANGE, T.IntegerType())])
-    at = names.index(version)
-    columns = [key, *names, CHANGE]
-    if versions.columns != columns[:-1]:
-        versions = versions.select(*columns[:-1])
-
-    def track(key_value, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        def plain(value):
-            if value is None or value is pd.NaT:
-                return None
-            if isinstance(value, float) and value != value:
-                return None
-            if isinstance(value, pd.Timestamp):
-                return value.to_pydatetime()
-            return value
-
-        newest = None
-        for frame in batches:
-            for row in frame.itertuples(index=False, name=None):
-                stamp = row[at + 1]
-                if stamp is None or stamp is pd.NaT:
-                    continue
-                if newest is None or stamp > newest[at + 1]:
-                    newest = row
-        if newest is None:
-            return
-        new_values = tuple(plain(v) for v in newest[1:])
-        rows = []
-        if state.exists:
-            current = tuple(state.get)
-            if not new_values[at] > current[at]:
-                return
-            rows.append((key_value[0], *current, -1))
-        rows.append((key_value[0], *new_values, 1))
-        state.update(new_values)
-        yield pd.DataFrame.from_records(rows, columns=columns)
-
-    return versions.groupBy(key).applyInPandasWithState(
-        track, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+    columns = versions.columns
+    distinct = versions.dropDuplicates([key, version])
+    newer = distinct.select(F.col(key).alias("_newer_key"), F.col(version).alias("_newer_version"))
+    older_than_newer = (F.col(version) < F.col("_newer_version")) | (
+        F.col(version).isNull() & F.col("_newer_version").isNotNull())
+    dominated = (distinct.join(newer, (F.col(key) == F.col("_newer_key")) & older_than_newer)
+                 .select(*columns)
+                 .dropDuplicates([key, version]))
+    return (distinct.withColumn(CHANGE, F.lit(1))
+            .unionByName(dominated.withColumn(CHANGE, F.lit(-1))))
 
 
 def batch_writer(folder: str, transform: Callable[[DataFrame], DataFrame]):
