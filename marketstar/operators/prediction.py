@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marketstar.functions import whole_days_between
 from marketstar.operators.revenue import paid_orders
+from marketstar.runtime import checkpoint_root
 
 HORIZON_DAYS = 180
 FEATURES = ("recency_days", "frequency", "monetary", "avg_order_value", "tenure_days")
@@ -74,8 +75,13 @@ def predict_customer_lifetime_value(fact_orders: DataFrame, horizon_days: int =
     """Predicted paid spend in the next ``horizon_days`` for every paying customer.
 
     Columns: customer_id, the five history features at the latest purchase,
-    and predicted_spend (never negative), rounded to cents.
+    and predicted_spend (never negative), rounded to cents. The order facts
+    feed four passes (cutoff, features, labels, scoring), so they are
+    checkpointed once first.
     """
+    checkpoint_root(fact_orders.sparkSession)
+    needed = fact_orders.select("customer_id", "order_purchase_timestamp", "payment_value")
+    fact_orders = needed.checkpoint(eager=True)
     model = fit_clv_model(training_set(fact_orders, horizon_days))
     latest = fact_orders.agg(F.max("order_purchase_timestamp")).scalar()
     now = F.timestamp_add("SECOND", F.lit(1), latest)
