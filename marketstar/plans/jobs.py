@@ -66,6 +66,12 @@ def write_observed(spark: SparkSession, star: Star, write: Callable[[str, DataFr
     return spark.createDataFrame(results, "table_name string, rows bigint, columns int")
 
 
+def load_and_audit(spark: SparkSession, star: Star, out_folder: str) -> DataFrame:
+    """Write the star as Parquet under ``out_folder``; rows and columns per table as written."""
+    base = out_folder.rstrip("/")
+    return write_observed(spark, star, lambda name, df: df.write.mode("overwrite").parquet(f"{base}/{name}"))
+
+
 def clean_raw_to_star(spark: SparkSession, raw: RawTables, out_folder: str) -> DataFrame:
     """The cleaning job: build the star from the raw exports and write it as Parquet.
 

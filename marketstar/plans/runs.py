@@ -86,7 +86,8 @@ def run_table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.load_audit(_star(spark, tables_dir))
+    """Load the star into a fresh folder, counting each table's rows as they are written."""
+    return jobs.load_and_audit(spark, _star(spark, tables_dir), scratch_folder(spark, "star-audit"))
 
 
 def run_raw_dedup_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,6 +134,21 @@ class RawTables:
     category_translation: DataFrame
 
 
+def read_raw_csv_tables(spark: SparkSession, paths: dict[str, str], multi_line: bool = False) -> RawTables:
+    """Read the six CSV exports, given as a path per raw table name (``raw_orders`` ...)."""
+    def read(name: str) -> DataFrame:
+        return read_raw_csv(spark, paths[name], name, multi_line)
+
+    return RawTables(
+        orders=read("raw_orders"),
+        order_items=read("raw_order_items"),
+        payments=read("raw_payments"),
+        customers=read("raw_customers"),
+        products=read("raw_products"),
+        category_translation=read("category_translation"),
+    )
+
+
 def read_raw_tables(spark: SparkSession, base: str) -> RawTables:
     """Read all six raw Parquet tables found under ``base``."""
     def read(name: str) -> DataFrame:

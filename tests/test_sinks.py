@@ -125,3 +125,26 @@ def test_create_star_tables_gives_empty_typed_tables(spark, scratch):
         table = spark.table(f"wh_fresh.{name}")
         assert table.count() == 0
         assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in schema]
+
+
+def test_csv_exports_clean_like_parquet(spark, scratch):
+    from marketstar.sources.raw import read_raw_csv_tables
+
+    raw = fixture_raw(spark)
+    paths = {}
+    for name, df in raw.__dict__.items():
+        table = {"orders": "raw_orders", "order_items": "raw_order_items", "payments": "raw_payments",
+                 "customers": "raw_customers", "products": "raw_products",
+                 "category_translation": "category_translation"}[name]
+        path = str(scratch / f"{table}.csv")
+        df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+        paths[table] = path
+    from_csv = build_star(read_raw_csv_tables(spark, paths))
+    for name, df in build_star(raw).tables().items():
+        assert multiset(from_csv.tables()[name]) == multiset(df), name
+
+
+def test_load_audit_counts_rows_as_written(spark, star, scratch):
+    audit = {r.table_name: (r.rows, r.columns) for r in jobs.load_and_audit(spark, star, str(scratch / "a")).collect()}
+    assert audit == {"dim_customers": (10, 3), "dim_products": (4, 6), "fact_orders": (12, 7),
+                     "fact_order_items": (8, 5)}
