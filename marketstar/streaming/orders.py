@@ -1,9 +1,9 @@
 """Streaming jobs over order exports: fact upsert, monthly revenue, status counts.
 
-All three share one plan: parse the streamed order rows, attach each order's
-payment total (payments are static; their totals are computed once and
-checkpointed before the stream starts), then track each order's latest
-version. The jobs differ only in what each micro-batch writes:
+All three share one plan: parse the streamed order rows, then track each
+order's latest version in checkpointed state. Payments are static: their
+totals are joined to the small per-batch output or at read time, never to the
+whole stream. The jobs differ only in what each micro-batch writes:
 
 * the upsert writes the new current versions;
 * monthly revenue writes per-month deltas of paid revenue and paid orders;
@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketstar.functions import money, month_label, month_start, percent, whole_days_between
-from marketstar.operators.cleaning import ORDER_TIME_COLUMNS, parse_order_times, payments_per_order
+from marketstar.functions import money, month_start, percent
+from marketstar.operators.cleaning import ORDER_TIME_COLUMNS, order_facts, parse_order_times, payments_per_order
 from marketstar.runtime import checkpoint_root
 from marketstar.streaming.versions import (
     CHANGE,
@@ -33,29 +33,13 @@ from marketstar.streaming.versions import (
 )
 
 
-def order_version_changes(order_stream: DataFrame, raw_payments: DataFrame,
-                          columns: tuple[str, ...] | None = None) -> DataFrame:
-    """Retract/add changes of each order's latest version, with its payment total attached.
-
-    Only ``columns`` (plus the key and ``extracted_at``) are kept in state.
-    """
-    checkpoint_root(order_stream.sparkSession)
-    totals = payments_per_order(raw_payments).checkpoint(eager=True)
-    versions = parse_order_times(order_stream).join(totals, "order_id", "left")
-    if columns:
-        keep = ["order_id", *[c for c in columns if c not in ("order_id", "extracted_at")], "extracted_at"]
-        versions = versions.select(*keep)
-    return latest_version_changes(versions, "order_id", "extracted_at")
-
-
-VERSION_COLUMNS = ("order_id", "customer_id", "order_status", *ORDER_TIME_COLUMNS, "extracted_at", "payment_value")
+VERSION_COLUMNS = ("order_id", "customer_id", "order_status", *ORDER_TIME_COLUMNS, "extracted_at")
 VERSION_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
     T.StructField("customer_id", T.StringType()),
     T.StructField("order_status", T.StringType()),
     *[T.StructField(c, T.TimestampNTZType()) for c in ORDER_TIME_COLUMNS],
     T.StructField("extracted_at", T.TimestampNTZType()),
-    T.StructField("payment_value", T.DecimalType(18, 2)),
 ])
 
 
@@ -67,33 +51,25 @@ def _latest_version(versions: DataFrame) -> DataFrame:
             .select(*VERSION_COLUMNS))
 
 
-def upsert_order_versions(order_stream: DataFrame, raw_payments: DataFrame, target: str, checkpoint: str):
+def upsert_order_versions(order_stream: DataFrame, target: str, checkpoint: str):
     """Merge streamed order exports into the version table at ``target``, keyed by order id.
 
     A built-in streaming aggregation keeps the greatest version per order
     (latest ``extracted_at`` first) in the state store; in update mode each
     micro-batch emits only the orders it touched, with their current version,
-    and those rows are appended to the version table under the batch id. No
-    per-row Python runs: only an order's replacement needs no retraction.
+    and those rows are appended to the version table under the batch id.
+    Payments are static and attached when the table is read, so neither the
+    state nor each micro-batch carries them.
     """
-    checkpoint_root(order_stream.sparkSession)
-    totals = payments_per_order(raw_payments).checkpoint(eager=True)
-    versions = parse_order_times(order_stream).join(totals, "order_id", "left")
-    latest = _latest_version(versions)
+    latest = _latest_version(parse_order_times(order_stream))
     writer = batch_writer(target, lambda batch: batch)
     return run_until_caught_up(latest.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
 
 
-def read_order_facts(spark: SparkSession, target: str) -> DataFrame:
-    """The order fact table from the version table: each order's greatest written version."""
+def read_order_facts(spark: SparkSession, target: str, raw_payments: DataFrame) -> DataFrame:
+    """The order fact table: each order's greatest written version with its payment total."""
     latest = _latest_version(read_change_log(spark, target, VERSION_SCHEMA))
-    return latest.select(
-        "order_id", "customer_id", "order_status", "order_purchase_timestamp",
-        month_label(F.col("order_purchase_timestamp")).alias("order_month"),
-        "payment_value",
-        whole_days_between(F.col("order_purchase_timestamp"),
-                           F.col("order_delivered_customer_date")).alias("delivery_time_days"),
-    )
+    return order_facts(latest, payments_per_order(raw_payments))
 
 
 MONTH_DELTA_SCHEMA = T.StructType([
@@ -104,11 +80,20 @@ MONTH_DELTA_SCHEMA = T.StructType([
 
 
 def stream_monthly_revenue(order_stream: DataFrame, raw_payments: DataFrame, target: str, checkpoint: str):
-    """Keep per-month paid revenue and paid order deltas current in ``target``."""
-    changes = order_version_changes(order_stream, raw_payments, ("order_purchase_timestamp", "payment_value"))
+    """Keep per-month paid revenue and paid order deltas current in ``target``.
+
+    Only (order, purchase time, version) is tracked in state. Payment totals
+    are computed once and checkpointed before the stream starts, and each
+    micro-batch joins them to its own change rows only, a small side the
+    batch planner can broadcast.
+    """
+    checkpoint_root(order_stream.sparkSession)
+    totals = payments_per_order(raw_payments).checkpoint(eager=True)
+    versions = parse_order_times(order_stream).select("order_id", "order_purchase_timestamp", "extracted_at")
+    changes = latest_version_changes(versions, "order_id", "extracted_at")
 
     def deltas(batch: DataFrame) -> DataFrame:
-        paid = batch.where(F.col("payment_value").isNotNull())
+        paid = batch.join(totals, "order_id").where(F.col("payment_value").isNotNull())
         return (paid.groupBy(month_start(F.col("order_purchase_timestamp")).alias("month"))
                 .agg(F.sum(F.col("payment_value") * F.col(CHANGE)).cast("decimal(38,2)").alias("revenue_delta"),
                      F.sum(F.col(CHANGE)).cast("long").alias("orders_delta")))

@@ -23,9 +23,8 @@ def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 def run_incremental_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     target, progress = _folders(spark, "order-upsert")
-    orders.upsert_order_versions(stream_raw_table(spark, tables_dir, "raw_orders"),
-                                 read_raw_table(spark, tables_dir, "raw_payments"), target, progress)
-    return orders.read_order_facts(spark, target)
+    orders.upsert_order_versions(stream_raw_table(spark, tables_dir, "raw_orders"), target, progress)
+    return orders.read_order_facts(spark, target, read_raw_table(spark, tables_dir, "raw_payments"))
 
 
 def run_streaming_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,9 +69,9 @@ def test_order_upsert_matches_batch(spark, source, tmp_path):
     payments = read_raw_table(spark, base, "raw_payments")
     target = stream_in_two_runs(
         spark, tmp_path, base, "raw_orders",
-        lambda s, t, c: orders.upsert_order_versions(s, payments, t, c))
+        lambda s, t, c: orders.upsert_order_versions(s, t, c))
     expected = build_fact_orders(read_raw_table(spark, base, "raw_orders"), payments)
-    assert rows(orders.read_order_facts(spark, target)) == rows(expected)
+    assert rows(orders.read_order_facts(spark, target, payments)) == rows(expected)
 
 
 def test_monthly_revenue_and_status_follow_new_versions(spark, source, tmp_path):
@@ -118,10 +118,9 @@ def test_late_older_version_changes_nothing(spark, tmp_path):
             str(landing / "raw_orders.parquet"))
         orders.stream_order_status_counts(stream_raw_table(spark, str(landing), "raw_orders"),
                                           target + "-status", progress + "-status")
-        orders.upsert_order_versions(stream_raw_table(spark, str(landing), "raw_orders"), payments,
-                                     target, progress)
+        orders.upsert_order_versions(stream_raw_table(spark, str(landing), "raw_orders"), target, progress)
         assert [tuple(r) for r in orders.read_order_status_counts(spark, target + "-status").collect()] == [
             ("delivered", 1, 100.0)]
-        fact = orders.read_order_facts(spark, target).collect()
+        fact = orders.read_order_facts(spark, target, payments).collect()
         assert [(r.order_status, r.delivery_time_days, r.payment_value) for r in fact] == [
             ("delivered", 3, 0)], i
