@@ -11,7 +11,6 @@ so both scale with the number of customers.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -63,12 +62,24 @@ def training_set(fact_orders: DataFrame, horizon_days: int = HORIZON_DAYS) -> Da
             .withColumn("label", F.coalesce(F.col("label"), F.lit(0.0))))
 
 
-def fit_clv_model(training: DataFrame):
+class ClvModel:
+    """A fitted spend regression together with the feature assembly it expects."""
+
+    def __init__(self, assembler: VectorAssembler, regression):
+        self.assembler = assembler
+        self.regression = regression
+
+    def transform(self, features: DataFrame) -> DataFrame:
+        """Add ``prediction`` to rows holding the five history features."""
+        return self.regression.transform(self.assembler.transform(features))
+
+
+def fit_clv_model(training: DataFrame) -> ClvModel:
     """Fit the spend regression on a training set from ``training_set``."""
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
     regression = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01,
                                   elasticNetParam=0.0, standardization=True)
-    return Pipeline(stages=[assembler, regression]).fit(training)
+    return ClvModel(assembler, regression.fit(assembler.transform(training)))
 
 
 def predict_customer_lifetime_value(fact_orders: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
