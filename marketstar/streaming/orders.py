@@ -9,8 +9,8 @@ whole stream. The jobs differ only in what each micro-batch writes:
 * monthly revenue writes per-month deltas of paid revenue and paid orders;
 * status counts write per-status deltas of order counts.
 
-Results are read back by resolving the change log: the latest batch per order
-for the upsert, sums of deltas for the two aggregates. Per-batch deltas are
+Results are read back by resolving the change log: the greatest version per
+order for the upsert, sums of deltas for the two aggregates. Per-batch deltas are
 already aggregated, so the log grows with batches times months or statuses,
 not with orders.
 """
