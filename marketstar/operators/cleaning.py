@@ -83,11 +83,13 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
 def latest_order_versions(parsed_orders: DataFrame) -> DataFrame:
     """One row per ``order_id``: the version with the latest ``extracted_at``.
 
-    Written as a grouped maximum over a struct led by ``extracted_at`` rather
-    than a ranking window: it aggregates map-side, needs no sort, and rows that
-    tie on the time are broken by their remaining columns, so the pick is
-    deterministic. Exact repeats collapse here too, which makes a separate
-    de-duplication of orders unnecessary for the fact table.
+    Written as a grouped maximum over a struct led by ``extracted_at``: the
+    partial aggregate runs before the exchange on ``order_id``, so an order
+    with many versions collapses map-side, and rows that tie on the time are
+    broken by their remaining columns, so the pick is deterministic. (A struct
+    buffer is not fixed-width, so Spark aggregates it by sorting.) Exact
+    repeats collapse here too, which makes a separate de-duplication of
+    orders unnecessary for the fact table.
     """
     others = [c for c in parsed_orders.columns if c not in ("order_id", "extracted_at")]
     latest = F.max(F.struct("extracted_at", *others)).alias("_latest")
@@ -132,8 +134,8 @@ def build_fact_orders(raw_orders: DataFrame, raw_payments: DataFrame) -> DataFra
 def fact_orders_as_of(raw_orders: DataFrame, raw_payments: DataFrame, as_of) -> DataFrame:
     """The order fact table as it stood at export time ``as_of``.
 
-    Only order rows extracted at or before ``as_of`` take part; the filter is
-    pushed into the scan. Payments are taken whole.
+    Only order rows extracted at or before ``as_of`` take part; a literal
+    ``as_of`` is pushed into the Parquet scan. Payments are taken whole.
     """
     cutoff = F.lit(as_of).cast("timestamp_ntz") if not isinstance(as_of, Column) else as_of
     return build_fact_orders(raw_orders.where(F.col("extracted_at") <= cutoff), raw_payments)
