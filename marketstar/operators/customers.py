@@ -20,6 +20,8 @@ from marketstar.operators.revenue import paid_orders
 CLV_EDGES = (50, 100, 200, 500)
 
 SKETCH_ACCURACY = 10_000
+# HyperLogLog size: 2^14 registers, about 0.8% relative standard error.
+HLL_LG_CONFIG_K = 14
 
 
 def customer_spend(fact_orders: DataFrame) -> DataFrame:
@@ -129,12 +131,18 @@ def cohort_retention(fact_orders: DataFrame) -> DataFrame:
             .orderBy("cohort_month", "month_offset"))
 
 
-def approx_monthly_active_customers(fact_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct paying customers per purchase month (HyperLogLog++, fixed memory)."""
+def approx_monthly_active_customers(fact_orders: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
+    """Estimated distinct paying customers per purchase month, from HyperLogLog sketches.
+
+    Each month keeps one sketch of 2^lg_config_k registers, whatever the data
+    size; the default's relative standard error is about 0.8%. Sketches are
+    mergeable, so monthly ones can be stored and combined later. NULL
+    customer ids are not counted.
+    """
     return (paid_orders(fact_orders)
             .withColumn("month", month_start(F.col("order_purchase_timestamp")))
             .groupBy("month")
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("active_customers"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("active_customers"))
             .orderBy(F.col("month").asc_nulls_last()))
 
 
