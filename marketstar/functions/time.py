@@ -21,16 +21,12 @@ def parse_timestamp(text: Column) -> Column:
 
     Other layouts, blanks, stray spaces and impossible dates (30 February) all
     become NULL; no exception is raised, so a bad row is kept with a NULL time.
+    The pattern enforces the exact layout; the zone-free cast then rejects
+    impossible dates. Both run in generated code, and the cast never consults
+    the session time zone, so wall-clock times inside a daylight-saving gap
+    survive unchanged.
     """
-    def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
-
-    return F.when(
-        text.rlike(TIMESTAMP_PATTERN),
-        F.try_make_timestamp_ntz(
-            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)
-        ),
-    )
+    return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def month_start(ts: Column) -> Column:
