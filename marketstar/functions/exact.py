@@ -9,6 +9,8 @@ exact integer division.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,7 +46,10 @@ def rounded_ratio(num: Column, den: Column, places: int = 2) -> Column:
     q = _exact_floor_div(a, b)
     negative = (n < 0) != (d < 0)
     signed = F.when(negative, -q).otherwise(q)
-    return F.when(d != 0, signed.cast("double") / F.lit(float(10**places)))
+    # Scale by an exact decimal 10^-places and convert once: dividing a double
+    # would round twice once the scaled value passes 2^53.
+    unit = F.lit(Decimal(1).scaleb(-places))
+    return F.when(d != 0, (signed * unit).cast("double"))
 
 
 def percent(part: Column, whole: Column, places: int = 2) -> Column:

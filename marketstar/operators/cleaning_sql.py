@@ -27,7 +27,11 @@ def rounded_ratio_sql(num: str, den: str, places: int = 2) -> str:
     d = whole(den)
     q = f"((2 * abs({n}) + abs({d})) // (2 * abs({d})))"
     sign = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END)"
-    return f"(CASE WHEN {d} <> 0 THEN CAST({sign} * {q} AS DOUBLE) / {float(10**places)} END)"
+    unit = "1" if places == 0 else "0." + "0" * (places - 1) + "1"
+    # An exact decimal with ``places`` decimals, converted to double once (through text, which
+    # rounds correctly); dividing a double by 10^places would round twice for large values.
+    exact = f"CAST({sign} * {q} AS DECIMAL(30,0)) * {unit}"
+    return f"(CASE WHEN {d} <> 0 THEN CAST(CAST({exact} AS VARCHAR) AS DOUBLE) END)"
 
 
 def percent_sql(part: str, total: str, places: int = 2) -> str:
