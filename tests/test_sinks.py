@@ -148,3 +148,10 @@ def test_load_audit_counts_rows_as_written(spark, star, scratch):
     audit = {r.table_name: (r.rows, r.columns) for r in jobs.load_and_audit(spark, star, str(scratch / "a")).collect()}
     assert audit == {"dim_customers": (10, 3), "dim_products": (4, 6), "fact_orders": (12, 7),
                      "fact_order_items": (8, 5)}
+
+
+def test_reading_a_missing_star_folder_fails(spark, scratch):
+    with pytest.raises(Exception):
+        read_star_csv(spark, str(scratch / "nowhere")).dim_customers.count()
+    with pytest.raises(Exception):
+        read_star_parquet(spark, str(scratch / "nowhere"))
