@@ -1,15 +1,12 @@
 """Session-level helpers: where durable intermediate data goes.
 
 Lineage is cut with reliable checkpoints, written to the shared folder the
-cluster names in ``spark.checkpoint.dir``. Only a local session with no such
-setting (a laptop, a test) gets a private folder of its own; a cluster session
-without it is a configuration error, because a machine-local folder would not
-survive the loss of an executor.
+cluster names in ``spark.checkpoint.dir``. A session without that setting uses
+a folder in its SQL warehouse, which executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,10 +35,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="marketstar-checkpoints-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    sc.setCheckpointDir(f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
