@@ -8,6 +8,7 @@ shared prefix is encoded once however many words begin with it.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -60,6 +61,12 @@ def encode_words(words: Iterable[str], rules: MergeRules) -> Iterator[tuple[str,
         yield word, ids[::-1]
 
 
+def ascii_words(content: bytes) -> re.Pattern:
+    """The file's split pattern for lower-case printable ASCII text, whose letters stand for themselves."""
+    split = json.loads(content)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+    return re.compile(split.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
+
+
 class TrieEncoder:
     """Encodes stretches of text between spaces, for tokenizers that drop white space between words.
 
@@ -73,15 +80,17 @@ class TrieEncoder:
         library = Tokenizer.from_str(content.decode())
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         self.special = re.compile("(" + "|".join(map(re.escape, self.rules.special)) + ")")
+        self.plain = ascii_words(content)
         self.kept: dict[str, bytes] = {}
 
     def _encode(self, words: set[str]) -> Iterator[tuple[str, list[int]]]:
         return encode_words(words, self.rules)
 
     def _words(self, text: str) -> list[str]:
-        text = text.lower() if text.isascii() else self.normalizer.normalize_str(text)
-        if text.isascii() and text.isalpha():
-            return [text]
+        if text.isascii() and text.isprintable():
+            text = text.lower()
+            return [text] if text.isalpha() else self.plain.findall(text)
+        text = self.normalizer.normalize_str(text)
         return [word for word, _ in self.splitter.pre_tokenize_str(text)]
 
     def __call__(self, stretches: list[str]) -> Iterator[bytes]:
