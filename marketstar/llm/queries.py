@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm import bpe_codec, fingerprints, mixing, token_counts, token_files
+from marketstar.llm import (
+    bpe_codec, fingerprints, licences, line_chunks, mixing, nearest_vectors, token_counts, token_files,
+)
 from marketstar.runtime import default_partitions, scratch_folder
 
 
@@ -43,3 +45,20 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint, and how near it is to an edited copy's and to the next document's."""
     return fingerprints.compare_edited(_table(spark, tables_dir, "documents"), default_partitions(spark))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document holds."""
+    cleaned = line_chunks.remove_repeated_chunks(_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "text", "removed_lines")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest_vectors.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence that each document is or names."""
+    return licences.scan_licences(_table(spark, tables_dir, "documents"))

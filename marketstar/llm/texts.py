@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15
-_SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 #: A random number for each byte; ASCII capitals share that of their small letter.
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _FOLDED_CODES = _CODES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
@@ -92,5 +92,5 @@ def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case
 
 def word_hashes(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, in order and without regard to ASCII case, and the index of each text's first word."""
-    starts, ends = spans(~_SPACES[raw], bounds)
+    starts, ends = spans(~SPACES[raw], bounds)
     return span_hashes(raw, starts, ends, fold_case=True), np.searchsorted(starts, bounds)
