@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.llm import (
-    bpe_codec, fingerprints, licences, line_chunks, mixing, nearest_vectors, token_counts, token_files,
+    bpe_codec, fingerprints, languages, licences, line_chunks, mixing, near_duplicates, nearest_vectors, token_counts, token_files,
 )
 from marketstar.runtime import default_partitions, scratch_folder
 
@@ -62,3 +62,25 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence that each document is or names."""
     return licences.scan_licences(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document and every web page.
+
+    Documents have a declared language and a source; pages have markup and an
+    address. Each row has the id of one or the other.
+    """
+    documents = _table(spark, tables_dir, "documents")
+    model = languages.fit_trigrams(documents.select("text", F.col("lang").alias("language")))
+    pages = languages.page_parts(_table(spark, tables_dir, "pages"))
+    texts = documents.select(
+        "doc_id", F.lit(None).cast("long").alias("page_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host")
+    ).unionByName(pages.withColumn("doc_id", F.lit(None).cast("long")))
+    found = languages.identify_languages(
+        texts, model, F.struct("doc_id", "page_id"), F.col("text"), F.col("declared"), F.col("host"))
+    return found.select("key.doc_id", "language", "confidence", "accepted", "key.page_id")

@@ -18,7 +18,7 @@ _BASE = 0x9E3779B97F4A7C15
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 #: A random number for each byte; ASCII capitals share that of their small letter.
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
-_FOLDED_CODES = _CODES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
+FOLDED_CODES = _CODES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -75,7 +75,7 @@ def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case
 
     Spans are in order and don't overlap. Equal bytes have equal hashes wherever they stand.
     """
-    codes = _FOLDED_CODES if fold_case else _CODES
+    codes = FOLDED_CODES if fold_case else _CODES
     out, i = np.empty(len(starts), np.uint64), 0
     while i < len(starts):
         base = starts[i]
