@@ -27,8 +27,9 @@ from marketstar.runtime import scratch_folder
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
 BANDS, BAND_DRAWS = 14, 4
 DRAWS = BANDS * BAND_DRAWS
-#: Shingles are counted in so many cells; those in under one of a hundred documents weigh alike.
-CELL_BITS, RARE = 18, 0.01
+#: Shingles are counted in so many cells. Those in under a tenth of the documents weigh alike, twice as much as one in
+#: all documents. A steeper weight would part a large group of near copies: what they share is frequent, their edits aren't.
+CELL_BITS, RARE = 18, 0.1
 #: Documents of a bucket that are compared in one piece.
 PIECE = 4000
 #: Share of equal draws from which a pair is verified, and from which it needs no other leader.
@@ -132,14 +133,17 @@ def _signatures(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Itera
         })
 
 
-def candidate_pairs(ids: np.ndarray, group: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs worth verifying within each group, and which rows have led.
+def candidate_pairs(
+    ids: np.ndarray, group: np.ndarray, band: np.ndarray, draws: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One pair worth verifying for each row at most, and which rows have led.
 
-    Rows are ordered by group. In each turn the first open row of every group
-    leads, and those that draw like it are closed. A row that is only somewhat
-    like its leader is paired with its neighbour as well.
+    Rows are ordered by group, and ``band`` numbers each group's band. In each
+    turn the first open row of every group leads, and those that draw like it
+    are closed. A row is paired with the leader that it is most like. Two that
+    agree in an earlier band as well have met there.
     """
-    pairs, led = [], np.zeros(len(ids), bool)
+    led, most, partner = np.zeros(len(ids), bool), np.zeros(len(ids)), np.arange(len(ids))
     open_ = np.arange(len(ids))
     while len(open_):
         first = np.flatnonzero(np.diff(group[open_], prepend=-1))
@@ -150,23 +154,25 @@ def candidate_pairs(ids: np.ndarray, group: np.ndarray, draws: np.ndarray) -> tu
         like = np.empty(len(open_))
         for i in range(0, len(open_), 20_000):
             like[i : i + 20_000] = (draws[open_[i : i + 20_000]] == draws[leader[i : i + 20_000]]).mean(axis=1)
-        maybe = like >= MAYBE
-        pairs.append(np.stack((leader[maybe], open_[maybe])))
-        unsure = open_[maybe & (like < (1 + ALIKE) / 2)]
-        pairs.append(np.stack((unsure - 1, unsure)))
+        better = like > most[open_]
+        partner[open_[better]], most[open_[better]] = leader[better], like[better]
         open_ = open_[like < ALIKE]
-    one, other = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
-    return ids[one], ids[other], led
+    rows = np.flatnonzero(most >= MAYBE)
+    agree = (draws[rows] == draws[partner[rows]]).reshape(-1, BANDS, BAND_DRAWS).all(axis=2)
+    rows = rows[agree.argmax(axis=1) == band[rows]]
+    return ids[partner[rows]], ids[rows], led
 
 
 def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidates of each piece; pieces follow each other in order, and one may go on in the next batch."""
+    """Candidates of each piece, and as pairs with themselves the leaders of buckets in several pieces. Pieces follow each other in order, and one may go on in the next batch.
+    """
     def compared(rows: pa.Table) -> pa.RecordBatch:
         key = np.stack([rows.column(c).to_numpy() for c in ("band", "piece", "piece2")])
         group = np.cumsum(np.concatenate(([0], (key[:, 1:] != key[:, :-1]).any(axis=0))))
         ids = rows.column("id").to_numpy()
         draws = np.frombuffer(b"".join(rows.column("draws").to_pylist()), np.uint32).reshape(-1, DRAWS)
-        one, other, led = candidate_pairs(ids, group, draws)
+        one, other, led = candidate_pairs(ids, group, rows.column("band_number").to_numpy(), draws)
+        led &= rows.column("split").to_numpy(zero_copy_only=False)
         return pa.RecordBatch.from_pydict({
             "a": pa.array(np.concatenate((np.minimum(one, other), ids[led]))),
             "b": pa.array(np.concatenate((np.maximum(one, other), ids[led]))),
@@ -234,29 +240,33 @@ def near_duplicate_groups(
     bags = signed.groupBy("bag", "bag2").agg(F.min("id").alias("first"), F.count("*").alias("times"))
     copies = kept(signed.select("id", "bag", "bag2").join(bags.where("times > 1"), ["bag", "bag2"]).where("id <> first").select(
         "id", "first"), "copies")
-    banded = signed.join(copies, "id", "left_anti").select("id", F.explode("bands").alias("band"))
+    banded = signed.join(copies, "id", "left_anti").select("id", F.posexplode("bands").alias("band_number", "band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared = kept(banded.join(shared, "band"), "buckets")
     draws = signed.select("id", "draws")
 
     def compared(rows: DataFrame, name: str) -> DataFrame:
         ordered = rows.join(draws, "id").repartition("band", "piece", "piece2").sortWithinPartitions("band", "piece", "piece2", "id")
-        return kept(ordered.select("id", "band", "piece", "piece2", "draws").mapInArrow(
+        return kept(ordered.select("id", "band", "band_number", "piece", "piece2", "split", "draws").mapInArrow(
             _compare_pieces, "a long, b long, band long"), name)
 
     # First within pieces of each bucket, then the leaders of buckets that had several pieces, each two pieces together.
     pieces = F.ceil(F.col("size") / PIECE)
-    first = compared(shared.withColumn("piece", F.pmod(F.xxhash64("id"), pieces)).withColumn("piece2", F.lit(0).cast("long")), "compared")
+    first = compared(shared.select(
+        "*", F.pmod(F.xxhash64("id"), pieces).alias("piece"), F.lit(0).cast("long").alias("piece2"),
+        (pieces > 1).alias("split")), "compared")
     leaders = first.where("a = b").select(F.col("a").alias("id"), "band").join(
-        shared.where(F.col("size") > PIECE).select("band").distinct(), "band")
+        shared.where(F.col("size") > PIECE).select("band", "band_number").distinct(), "band")
     leaders = leaders.join(leaders.groupBy("band").agg(F.ceil(F.count("*") / PIECE).alias("pieces")), "band")
     piece = F.pmod(F.xxhash64("id", F.lit(1)), F.col("pieces"))
     leaders = leaders.withColumn("own", piece).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
-    second = compared(leaders.select("id", "band", F.least("own", "other").alias("piece"), F.greatest("own", "other").alias("piece2")), "leaders")
+    second = compared(leaders.select(
+        "id", "band", "band_number", F.lit(False).alias("split"), F.least("own", "other").alias("piece"),
+        F.greatest("own", "other").alias("piece2")), "leaders")
     pairs = kept(first.unionByName(second).where("a < b").select("a", "b").distinct(), "pairs")
 
     involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    involved = kept(texts.join(involved, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    involved = kept(texts.join(involved.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts")
     both = pairs.join(involved.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
         involved.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
     similar = both.mapInArrow(lambda batches: _similarities(batches, weights), "a long, b long, similarity double")
@@ -265,5 +275,6 @@ def near_duplicate_groups(
     groups = connected_components(links)
     copies = copies.join(groups, copies["first"] == groups["node"], "left").select("id", F.coalesce("component", "first").alias("group_id"))
     grouped = groups.select(F.col("node").alias("id"), F.col("component").alias("group_id")).unionByName(copies)
+    grouped = grouped.groupBy("id").agg(F.min("group_id").alias("group_id"))
     return texts.select("id").join(grouped, "id", "left").select(
         F.col("id").alias(id_column), F.coalesce("group_id", "id").alias("group_id"))
