@@ -19,7 +19,7 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, tables_dir:
     model = languages.fit_trigrams(documents.select("text", F.col("lang").alias("language")))
     found = languages.identify_languages(
         documents, model, F.col("doc_id"), F.col("text"), F.col("lang"), F.col("source")).where("accepted")
-    return documents.join(found, documents["doc_id"].eqNullSafe(found["key"]), "left_semi")
+    return documents.join(found.hint("merge"), documents["doc_id"].eqNullSafe(found["key"]), "left_semi")
 
 
 def remove_repeated_lines(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def remove_repeated_lines(spark: SparkSession, documents: DataFrame, tables_dir:
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each near-duplicate group."""
     groups = near_duplicates.near_duplicate_groups(documents)
-    return documents.join(groups.where("doc_id <> group_id").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(groups.where("doc_id <> group_id").select("doc_id").hint("merge"), "doc_id", "left_anti").select(*documents.columns)
 
 
 def mix_to_source_weights(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

@@ -118,7 +118,7 @@ def remove_repeated_chunks(
 
     # Bytes are equal throughout a group exactly if its least and greatest text are.
     differing = (
-        texts.join(repeated, "id").mapInArrow(_chunk_texts, "hash long, chunk string")
+        texts.join(repeated.hint("merge"), "id").mapInArrow(_chunk_texts, "hash long, chunk string")
         .groupBy("hash").agg(F.min("chunk").alias("least"), F.max("chunk").alias("most"))
         .where("least <> most").select("hash")
     )
@@ -132,7 +132,7 @@ def remove_repeated_chunks(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"),
         F.struct(*[F.col(f"`{c}`") for c in documents.columns if c not in (text_column, removed_column)]).alias("row"))
     shape = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()), T.StructField("removed", T.IntegerType())])
-    cleaned = rows.join(going, "id", "left").select("row", "text", "chunks").mapInArrow(_without_chunks, shape)
+    cleaned = rows.join(going.hint("merge"), "id", "left").select("row", "text", "chunks").mapInArrow(_without_chunks, shape)
     names = [c for c in documents.columns if c != removed_column]
     return cleaned.select(
         *[F.col("text").alias(c) if c == text_column else F.col(f"row.`{c}`") for c in names],
