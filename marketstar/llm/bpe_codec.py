@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from marketstar.llm.merges import MergeRules, merge_rules, read_tokenizer
 from marketstar.llm.texts import text_slices
 
-#: Encodings that a Python worker keeps from one slice of text to the next.
-KEPT_STRETCHES = 500_000
+#: Encodings that a Python worker keeps from one slice of text to the next, in each of two tables.
+KEPT = 200_000
 
 
 def encode_words(words: Iterable[str], rules: MergeRules) -> Iterator[tuple[str, list[int]]]:
@@ -73,9 +73,10 @@ class TrieEncoder:
     A special token's string can't be mistaken for a word: the split pattern parts its signs from its letters.
     """
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, keep: int = KEPT):
         from tokenizers import Tokenizer
 
+        self.keep = keep
         self.rules = merge_rules(content)
         library = Tokenizer.from_str(content.decode())
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
@@ -94,7 +95,7 @@ class TrieEncoder:
         return [word for word, _ in self.splitter.pre_tokenize_str(text)]
 
     def __call__(self, stretches: list[str]) -> Iterator[bytes]:
-        if len(self.kept) > KEPT_STRETCHES:
+        if len(self.kept) > self.keep:
             self.kept = {}
         split = []
         for stretch in stretches:
@@ -115,13 +116,14 @@ class TrieEncoder:
 class TextEncoder:
     """Token ids of whole texts, encoding each distinct stretch between spaces once while it is kept."""
 
-    def __init__(self, encode_stretches: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, encode_stretches: Callable[[list[str]], Iterable[bytes]], keep: int = KEPT):
+        self.keep = keep
         self.encode_stretches = encode_stretches
         self.kept: dict[str, bytes] = {"": b""}
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as 32-bit little-endian numbers; a null text has none."""
-        if len(self.kept) > KEPT_STRETCHES:
+        if len(self.kept) > self.keep:
             self.kept = {"": b""}
         split = [(text or "").split(" ") for text in texts]
         new = list(set().union(*split).difference(self.kept))
@@ -168,7 +170,7 @@ def encode_texts(
     content = read_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", 4 << 20):
             ids = id_lists(_trie_encoder(content)(part.column("text").to_pylist()))
             columns = {"id": part.column("id"), "ids": ids} | ({"decoded": decode_ids(ids, content)} if decode else {})
             yield pa.RecordBatch.from_pydict(columns)

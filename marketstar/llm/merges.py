@@ -43,7 +43,7 @@ class MergeRules:
         letters = [x for x in self.ids if x not in self.special]
         self.longest = max(map(len, letters))
         self.beginnings = {x[:i] for x in letters for i in range(1, len(x))}
-        self.side_by_side = lru_cache(1 << 20)(self._side_by_side)
+        self.side_by_side = lru_cache(1 << 17)(self._side_by_side)
         self.stands = lru_cache(None)(self._stands)
 
     def symbols(self, word: str) -> list[str]:

@@ -27,6 +27,7 @@ from marketstar.runtime import scratch_folder
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
 BANDS, BAND_DRAWS = 14, 4
 DRAWS = BANDS * BAND_DRAWS
+PICK_BITS = 15
 #: Shingles are counted in so many cells. Those in under a tenth of the documents weigh alike, twice as much as one in
 #: all documents. A steeper weight would part a large group of near copies: what they share is frequent, their edits aren't.
 CELL_BITS, RARE = 18, 0.1
@@ -88,11 +89,11 @@ def shingle_weights(texts: DataFrame) -> np.ndarray:
 
 @lru_cache(1)
 def _chances() -> tuple[np.ndarray, ...]:
-    """For each draw a multiplier, and 65536 triples of random numbers that shingles pick from."""
+    """For each draw a multiplier, and triples of random numbers that shingles pick from."""
     rng = np.random.default_rng(23)
-    rate = rng.gamma(2, 1, (DRAWS, 1 << 16)).astype(np.float32)
-    start = rng.random((DRAWS, 1 << 16), np.float32)
-    cost = np.log(rng.gamma(2, 1, (DRAWS, 1 << 16))).astype(np.float32)
+    rate = rng.gamma(2, 1, (DRAWS, 1 << PICK_BITS)).astype(np.float32)
+    start = rng.random((DRAWS, 1 << PICK_BITS), np.float32)
+    cost = np.log(rng.gamma(2, 1, (DRAWS, 1 << PICK_BITS))).astype(np.float32)
     return rng.integers(0, 2**63, DRAWS, np.uint64) * np.uint64(2) + np.uint64(1), rate, start, cost
 
 
@@ -103,7 +104,7 @@ def weighted_draws(hashes: np.ndarray, weights: np.ndarray, first: np.ndarray) -
     place = np.arange(len(hashes), dtype=np.int64)
     out = np.empty((len(first), DRAWS), np.uint32)
     for d in range(DRAWS):
-        pick = ((hashes * multipliers[d]) >> np.uint64(48)).astype(np.int64)
+        pick = ((hashes * multipliers[d]) >> np.uint64(64 - PICK_BITS)).astype(np.int64)
         rate, start = rates[d][pick], starts[d][pick]
         step = np.floor(level / rate + start)
         value = (costs[d][pick] - rate * (step - start + 1)).view(np.int32).astype(np.int64)

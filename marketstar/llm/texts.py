@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+#: Bytes that are hashed at a time.
+BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 #: A random number for each byte; ASCII capitals share that of their small letter.
@@ -79,9 +81,9 @@ def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case
     out, i = np.empty(len(starts), np.uint64), 0
     while i < len(starts):
         base = starts[i]
-        j = max(i + 1, int(np.searchsorted(ends, base + SLICE_BYTES, "right")))
+        j = max(i + 1, int(np.searchsorted(ends, base + BLOCK_BYTES, "right")))
         size = int(ends[j - 1] - base)
-        up, down = _powers(1 << max(22, size.bit_length()))
+        up, down = _powers(1 << max(20, size.bit_length()))
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(codes[raw[base : base + size]] * up[:size], out=sums[1:])
         begin = starts[i:j] - base

@@ -227,7 +227,7 @@ def count_tokens(
     content = read_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", 4 << 20):
             _, bounds = flat_utf8(part.column("text"))
             tokens = text_token_counts(part.column("text"), content)
             yield pa.RecordBatch.from_arrays(

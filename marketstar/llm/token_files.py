@@ -28,6 +28,8 @@ from marketstar.runtime import default_partitions
 
 MARK = int.from_bytes(b"packedid", "little")
 BLOCK_IDS = 1 << 16
+#: The library's encodings that a Python worker keeps.
+KEPT = 500_000
 
 
 def bits_for(vocabulary: int) -> int:
@@ -71,10 +73,10 @@ def unpack_ids(packed: np.ndarray, count: int, bits: int) -> np.ndarray:
 class LibraryEncoder(TrieEncoder):
     """Leaves the encoding of each distinct word to the tokenizers library."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, keep: int):
         from tokenizers import Tokenizer
 
-        super().__init__(content)
+        super().__init__(content, keep)
         self.model = Tokenizer.from_str(content.decode()).model
 
     def _encode(self, words: set[str]) -> Iterator[tuple[str, list[int]]]:
@@ -83,7 +85,7 @@ class LibraryEncoder(TrieEncoder):
 
 @lru_cache(1)
 def _library_encoder(content: bytes) -> TextEncoder:
-    return TextEncoder(LibraryEncoder(content))
+    return TextEncoder(LibraryEncoder(content, KEPT), KEPT)
 
 
 def open_folder(folder: str) -> tuple[pa.fs.FileSystem, str]:
@@ -176,7 +178,7 @@ def write_token_files(
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, part = None, 0
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 4 << 20):
             if writer is None:
                 part = batch.column("part")[0].as_py()
                 name = f"part-{part:06d}-{uuid.uuid4().hex}.ids"
