@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # The one accepted layout, yyyy-MM-dd HH:mm:ss, as a full-string pattern:
 # four-digit year, two-digit month and day, hours 00-23, minutes and seconds 00-59.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

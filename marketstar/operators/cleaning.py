@@ -15,6 +15,7 @@ join needs no further exchange.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,18 +84,14 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
 def latest_order_versions(parsed_orders: DataFrame) -> DataFrame:
     """One row per ``order_id``: the version with the latest ``extracted_at``.
 
-    Written as a grouped maximum over a struct led by ``extracted_at``: the
-    partial aggregate runs before the exchange on ``order_id``, so an order
-    with many versions collapses map-side, and rows that tie on the time are
-    broken by their remaining columns, so the pick is deterministic. (A struct
-    buffer is not fixed-width, so Spark aggregates it by sorting.) Exact
-    repeats collapse here too, which makes a separate de-duplication of
-    orders unnecessary for the fact table.
+    Each column is picked on its own, so a report reads and shuffles only the
+    columns that it uses. Rows equal in ``order_id`` and ``extracted_at`` are
+    copies, so all columns come from the same version. The partial aggregate
+    runs before the exchange, and exact repeats collapse here too.
     """
     others = [c for c in parsed_orders.columns if c not in ("order_id", "extracted_at")]
-    latest = F.max(F.struct("extracted_at", *others)).alias("_latest")
-    return (parsed_orders.groupBy("order_id").agg(latest)
-            .select("order_id", *[F.col(f"_latest.{c}").alias(c) for c in ["extracted_at", *others]]))
+    return parsed_orders.groupBy("order_id").agg(
+        F.max("extracted_at").alias("extracted_at"), *[F.max_by(c, "extracted_at").alias(c) for c in others])
 
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
@@ -102,9 +99,11 @@ def payments_per_order(payments: DataFrame) -> DataFrame:
 
     Rows without an order id are ignored; a group whose amounts are all NULL
     sums to 0 (paid), which is different from an order with no payment row.
-    Orders unknown to the order table are kept.
+    Orders unknown to the order table are kept. Rows are dealt by order once,
+    which serves the de-duplication and the sum.
     """
     return (payments.where(F.col("order_id").isNotNull())
+            .repartition("order_id")
             .dropDuplicates()
             .groupBy("order_id")
             .agg(F.coalesce(F.sum("payment_value"), F.lit(0)).cast("decimal(18,2)").alias("payment_value")))
@@ -135,9 +134,12 @@ def fact_orders_as_of(raw_orders: DataFrame, raw_payments: DataFrame, as_of) ->
     """The order fact table as it stood at export time ``as_of``.
 
     Only order rows extracted at or before ``as_of`` take part; a literal
-    ``as_of`` is pushed into the Parquet scan. Payments are taken whole.
+    ``as_of`` is pushed into the Parquet scan. Payments are taken whole. A
+    datetime or text is a time without a zone, whatever the session's zone.
     """
-    cutoff = F.lit(as_of).cast("timestamp_ntz") if not isinstance(as_of, Column) else as_of
+    if isinstance(as_of, datetime):
+        as_of = as_of.replace(tzinfo=None).isoformat(sep=" ")
+    cutoff = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
     return build_fact_orders(raw_orders.where(F.col("extracted_at") <= cutoff), raw_payments)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.functions import percent, rounded_ratio
+from marketstar.functions.time import month_start
+from marketstar.operators.cleaning import latest_order_versions, parse_order_times
 from marketstar.operators.revenue import orders_per_customer
 
 # Rank error of the bounded-memory percentile sketch: 1 / accuracy of n.
@@ -81,3 +83,20 @@ def order_status_breakdown(fact_orders: DataFrame) -> DataFrame:
     total = counts.agg(F.sum("orders")).scalar()
     return (counts.select("order_status", "orders", percent(F.col("orders"), total).alias("pct"))
             .orderBy(F.col("orders").desc(), F.col("order_status").asc_nulls_last()))
+
+
+def delivery_vs_estimate(raw_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Delivered orders, and how many came after the promised day, per purchase month and customer state.
+
+    Each order counts in its latest version, if both its delivery and its
+    promised date are known. Any hour of the promised day is on time. Orders are
+    summed per customer before they meet the customer table.
+    """
+    orders = latest_order_versions(parse_order_times(raw_orders)).where(
+        "order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL")
+    late = F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
+    per_customer = orders.groupBy("customer_id", month_start(F.col("order_purchase_timestamp")).alias("month")).agg(
+        F.count(F.lit(1)).alias("delivered"), F.count_if(late).alias("late"))
+    return per_customer.join(dim_customers.select("customer_id", "customer_state"), "customer_id").groupBy(
+        "month", "customer_state").agg(F.sum("delivered").alias("delivered_orders"), F.sum("late").alias("late_orders")).withColumn(
+        "late_pct", percent(F.col("late_orders"), F.col("delivered_orders")))

@@ -115,12 +115,12 @@ def refresh_star_tables(spark: SparkSession, star_folder: str, database: str,
 REPORT_VIEWS = ("rfm_segments_summary", "vw_monthly_kpis", "vw_customer_pareto")
 
 
-def register_report_views(spark: SparkSession, star: Star) -> DataFrame:
+def register_report_views(spark: SparkSession, fact_orders: DataFrame) -> DataFrame:
     """Publish the three reporting views for SQL users; rows each view returns."""
-    segments = rfm.rfm_segments(rfm.rfm_scores_exact(star.fact_orders))
+    segments = rfm.rfm_segments(rfm.rfm_scores_exact(fact_orders))
     rfm.rfm_segment_summary(segments).createOrReplaceTempView("rfm_segments_summary")
-    revenue.monthly_kpis(star.fact_orders).createOrReplaceTempView("vw_monthly_kpis")
-    customer_pareto(star.fact_orders).createOrReplaceTempView("vw_customer_pareto")
+    revenue.monthly_kpis(fact_orders).createOrReplaceTempView("vw_monthly_kpis")
+    customer_pareto(fact_orders).createOrReplaceTempView("vw_customer_pareto")
     return _union([spark.sql(f"SELECT '{v}' AS view_name, count(*) AS rows FROM {v}") for v in REPORT_VIEWS])
 
 
@@ -148,7 +148,11 @@ def analysis_reports(star: Star) -> dict[str, DataFrame]:
     }
 
 
-def run_analysis_reports(star: Star) -> DataFrame:
-    """Run every analytical report and record its row count."""
-    return _union([df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report_name"), "rows")
-                   for name, df in analysis_reports(star).items()])
+def run_analysis_reports(spark: SparkSession, star: Star, out_folder: str) -> DataFrame:
+    """Write every analytical report to ``<out_folder>/<report>``, with the rows of each as written."""
+    written = []
+    for name, report in analysis_reports(star).items():
+        seen = Observation(f"report_{name}")
+        report.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{out_folder.rstrip('/')}/{name}")
+        written.append((name, int(seen.get["rows"])))
+    return spark.createDataFrame(written, "report_name string, rows bigint")

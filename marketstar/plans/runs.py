@@ -21,9 +21,10 @@ from marketstar.operators import (
     quality,
     revenue,
     rfm,
+    sellers,
 )
 from marketstar.plans import jobs
-from marketstar.runtime import scratch_folder
+from marketstar.runtime import checkpoint_root, scratch_folder
 from marketstar.sources.raw import read_raw_table, read_raw_tables
 
 
@@ -264,11 +265,24 @@ def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Whole jobs
 
 def run_analysis_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.run_analysis_reports(jobs.materialize(_star(spark, tables_dir)))
+    """Clean once, then write the whole batch of reports."""
+    star = jobs.materialize(_star(spark, tables_dir))
+    return jobs.run_analysis_reports(spark, star, scratch_folder(spark, "reports"))
 
 
 def run_register_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.register_report_views(spark, jobs.materialize(_star(spark, tables_dir)))
+    checkpoint_root(spark)
+    return jobs.register_report_views(spark, _orders(spark, tables_dir).checkpoint())
+
+
+def run_seller_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sellers.seller_revenue(_items(spark, tables_dir))
+
+
+def run_delivery_vs_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.delivery_vs_estimate(
+        read_raw_table(spark, tables_dir, "raw_orders"),
+        cleaning.build_dim_customers(read_raw_table(spark, tables_dir, "raw_customers")))
 
 
 def run_clean_raw_to_star(spark: SparkSession, tables_dir: str) -> DataFrame:

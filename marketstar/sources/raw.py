@@ -102,10 +102,11 @@ def read_raw_csv(spark: SparkSession, path: str, name: str, multi_line: bool = F
     Every field is read as text first, the usual missing-value tokens become
     NULL, and only then are columns cast by name. Integers pass through a double
     so that ``8.0`` written by other tools still reads as 8. ``multi_line``
-    allows quoted line breaks at the cost of file splitting.
+    allows quoted line breaks at the cost of file splitting. Without it such a
+    row is an error, as is any row with too few or too many fields.
     """
     df = (spark.read.option("header", True).option("escape", '"')
-          .option("multiLine", multi_line).option("inferSchema", False).csv(path))
+          .option("multiLine", multi_line).option("mode", "FAILFAST").option("inferSchema", False).csv(path))
     cleaned = []
     for c in df.columns:
         col = F.when(F.trim(F.col(c)).isin(*MISSING_TOKENS), F.lit(None)).otherwise(F.col(c))

@@ -122,7 +122,9 @@ def read_change_log(spark: SparkSession, folder: str, schema: T.StructType) -> D
     with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
     try:
         return spark.read.schema(with_batch).parquet(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], with_batch)
 
 

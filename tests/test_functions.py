@@ -39,11 +39,11 @@ def test_percent_and_share(spark):
 def test_parse_accepts_only_the_exact_layout(spark):
     texts = ["2021-01-05 10:00:00", "2022-02-30 10:00:00", "2022-1-5 10:00:00", "not-a-date", "", " 2022-01-05 10:00:00",
              "2022-01-05 10:00:00.5", "05/01/2022 10:00", "2022-01-05 24:00:00", "2022-01-05 10:00:60", "NULL",
-             "2024-02-29 23:59:59", None]
+             "2024-02-29 23:59:59", None, "2021-01-05 10:00:00\n", "2021-01-05 10:00:00\r"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_timestamp(F.col("t"))).collect()]
     assert got == [dt.datetime(2021, 1, 5, 10), None, None, None, None, None, None, None, None, None, None,
-                   dt.datetime(2024, 2, 29, 23, 59, 59), None]
+                   dt.datetime(2024, 2, 29, 23, 59, 59), None, None, None]
 
 
 def test_parse_ignores_the_session_time_zone(spark):

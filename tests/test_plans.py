@@ -31,3 +31,9 @@ def test_customer_rankings_gather_only_per_partition_counts(spark, data_dir, rep
     gathered = [lines[i + 1] for i, line in enumerate(lines) if line.startswith("Exchange SinglePartition")]
     assert gathered, "expected the per-partition offsets to be gathered"
     assert all("keys=[_part" in below for below in gathered), gathered
+
+
+def test_monthly_revenue_reads_three_order_columns(spark, data_dir):
+    plan = physical_plan(spark, runs.run_monthly_revenue(spark, str(data_dir / "sf0.001")), "pruned_revenue")
+    scan = next(line for line in plan.splitlines() if "raw_orders.parquet" in line)
+    assert scan.split("ReadSchema: struct<")[1].count(":") == 3

@@ -25,7 +25,8 @@ def star(spark):
 def awkward_star(spark):
     # Made-up rows whose text holds the characters CSV quoting must survive.
     customers = spark.createDataFrame(
-        [("c1", "são paulo, sp", 'says "hi"'), ("c2", "", None), ("c3", "two\nlines", "x"), ("c4", None, "")],
+        [("c1", "são paulo, sp", 'says "hi"'), ("c2", "", None), ("c3", "two\nlines", "x"), ("c4", None, ""),
+         ("c5 ", "  velo  ", "\tsp")],
         STAR_SCHEMAS["dim_customers"])
     products = spark.createDataFrame([("p1", "books", 1.5, None, 2.0, 3.25)], STAR_SCHEMAS["dim_products"])
     orders = spark.createDataFrame(
@@ -38,7 +39,7 @@ def awkward_star(spark):
 def test_csv_export_round_trips(spark, scratch):
     star = awkward_star(spark)
     result = jobs.export_star_csv(spark, star, str(scratch / "csv"))
-    assert dict(result.collect()) == {"dim_customers": 4, "dim_products": 1, "fact_orders": 2, "fact_order_items": 1}
+    assert dict(result.collect()) == {"dim_customers": 5, "dim_products": 1, "fact_orders": 2, "fact_order_items": 1}
     back = read_star_csv(spark, str(scratch / "csv"))
     for name, df in star.tables().items():
         assert multiset(back.tables()[name]) == multiset(df), name
@@ -105,14 +106,18 @@ def test_layout_partitions_orders_by_month(spark, star, scratch):
 
 
 def test_views_answer_sql(spark, star):
-    counts = dict(jobs.register_report_views(spark, star).collect())
+    counts = dict(jobs.register_report_views(spark, star.fact_orders).collect())
     assert counts == {"rfm_segments_summary": 5, "vw_monthly_kpis": 4, "vw_customer_pareto": 8}
     top = spark.sql("SELECT customer_id FROM vw_customer_pareto WHERE customer_rank = 1").first()[0]
     assert top == "c1"
 
 
-def test_analysis_batch_counts_every_report(spark, star):
-    counts = dict(jobs.run_analysis_reports(star).collect())
+def test_analysis_batch_writes_every_report(spark, star, scratch):
+    counts = dict(jobs.run_analysis_reports(spark, star, str(scratch)).collect())
+    for name, report in jobs.analysis_reports(star).items():
+        written = spark.read.parquet(f"{scratch}/{name}")
+        assert multiset(written) == multiset(report)
+        assert counts[name] == written.count()
     assert len(counts) == 17
     assert counts["monthly_revenue"] == 4 and counts["rfm_base"] == 8 and counts["table_row_counts"] == 4
 
@@ -155,3 +160,21 @@ def test_reading_a_missing_star_folder_fails(spark, scratch):
         read_star_csv(spark, str(scratch / "nowhere")).dim_customers.count()
     with pytest.raises(Exception):
         read_star_parquet(spark, str(scratch / "nowhere"))
+
+
+def test_raw_csv_never_breaks_a_row_silently(spark, scratch):
+    header = ",".join(RAW_SCHEMAS["raw_customers"].fieldNames())
+    (scratch / "customers.csv").write_text(f'{header}\nc1,u1,1234,"two\nlines",SP\n')
+    row = read_raw_csv(spark, str(scratch / "customers.csv"), "raw_customers", multi_line=True).collect()
+    assert [r["customer_city"] for r in row] == ["two\nlines"]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_raw_csv(spark, str(scratch / "customers.csv"), "raw_customers").collect()
+
+
+def test_csv_keeps_every_character_of_the_odd_tables(spark, data_dir, scratch):
+    from marketstar.sources.raw import read_raw_tables
+
+    odd = build_star(read_raw_tables(spark, str(data_dir / "odd")))
+    write_star_csv(odd, str(scratch))
+    for name, table in read_star_csv(spark, str(scratch)).tables().items():
+        assert multiset(table) == multiset(odd.tables()[name]), name
