@@ -1,5 +1,8 @@
 """Bounded-memory estimates stay within their promised error; the spend model beats a constant."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,5 +64,25 @@ def test_clv_model_beats_a_constant_on_held_out_customers(spark, data_dir):
     assert scores.model < scores.constant
     predicted = prediction.predict_customer_lifetime_value(fact)
     assert predicted.where("predicted_spend < 0").count() == 0
-    assert predicted.count() == customers.customer_spend(
-        fact.where("order_purchase_timestamp IS NOT NULL")).count()
+    assert predicted.count() == fact.select("customer_id").distinct().count()
+
+
+FACT = "customer_id string, order_purchase_timestamp timestamp_ntz, payment_value decimal(18,2)"
+
+
+def test_every_customer_gets_a_prediction_from_a_short_history(spark):
+    first = dt.datetime(2022, 3, 1)
+    orders = [(f"c{i % 9}", first + dt.timedelta(days=i), Decimal(10 + i)) for i in range(28)]
+    orders += [("undated", None, Decimal(5)), ("unpaid", first, None), ("neither", None, None)]
+    got = {r.customer_id: r for r in prediction.predict_customer_lifetime_value(spark.createDataFrame(orders, FACT)).collect()}
+    assert set(got) == {o[0] for o in orders}
+    assert all(r.predicted_spend is not None and r.predicted_spend >= 0 for r in got.values())
+    assert (got["undated"].frequency, got["undated"].monetary, got["undated"].recency_days) == (1, 5, 27)
+    assert (got["unpaid"].frequency, got["unpaid"].monetary, got["unpaid"].avg_order_value) == (0, 0, 0)
+
+
+@pytest.mark.parametrize("orders", [
+    [], [("c1", dt.datetime(2022, 3, 1), Decimal(10))], [("c1", None, Decimal(10)), ("c2", None, None)]])
+def test_a_history_without_time_predicts_nothing(spark, orders):
+    got = prediction.predict_customer_lifetime_value(spark.createDataFrame(orders, FACT)).collect()
+    assert sorted((r.customer_id, r.predicted_spend) for r in got) == [(o[0], 0) for o in orders]
