@@ -14,33 +14,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketstar.functions import money
-from marketstar.runtime import checkpoint_root
 from marketstar.streaming.versions import BATCH, batch_writer, read_change_log, run_until_caught_up
 
-CATEGORY_STATE_SCHEMA = T.StructType([
-    T.StructField("category", T.StringType()),
+PRODUCT_STATE_SCHEMA = T.StructType([
+    T.StructField("product_id", T.StringType()),
     T.StructField("revenue_exact", T.DecimalType(38, 2)),
     T.StructField("freight_exact", T.DecimalType(38, 2)),
     T.StructField("items_sold", T.LongType()),
 ])
 
 
-def stream_category_revenue(item_stream: DataFrame, dim_products: DataFrame, target: str, checkpoint: str):
-    """Keep item revenue, freight and items sold per category current in ``target``.
+def stream_category_revenue(item_stream: DataFrame, target: str, checkpoint: str):
+    """Keep item revenue, freight and items sold per product current in ``target``.
 
-    Products and the lookup are static: the product dimension is checkpointed
-    once and joined to each micro-batch of distinct new lines.
+    Lines are summed where they lie before they meet by product, so a product
+    that sells everywhere costs one row per task. Categories are attached when
+    the result is read.
     """
-    checkpoint_root(item_stream.sparkSession)
-    names = dim_products.select(
-        "product_id", F.col("product_category_name_english").alias("category")).checkpoint(eager=True)
     totals = (item_stream.dropDuplicates()
-              .join(names, "product_id")
-              .groupBy("category")
+              .groupBy("product_id")
               .agg(F.sum("price").cast("decimal(38,2)").alias("revenue_exact"),
                    F.sum("freight_value").cast("decimal(38,2)").alias("freight_exact"),
                    F.count(F.lit(1)).alias("items_sold")))
-    writer = batch_writer(target, lambda batch: batch.select(*CATEGORY_STATE_SCHEMA.fieldNames()))
+    writer = batch_writer(target, lambda batch: batch)
     return run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
 
 
@@ -50,13 +46,14 @@ def _latest_per(log: DataFrame, key: str) -> DataFrame:
             .select(key, "_v.*"))
 
 
-def read_category_revenue(spark: SparkSession, target: str) -> DataFrame:
-    """Current category totals from the update log."""
-    latest = _latest_per(read_change_log(spark, target, CATEGORY_STATE_SCHEMA), "category")
-    return (latest.select("category",
-                          money(F.col("revenue_exact")).alias("item_revenue"),
-                          money(F.col("freight_exact")).alias("total_freight"),
-                          F.col("items_sold").cast("long").alias("items_sold"))
+def read_category_revenue(spark: SparkSession, target: str, dim_products: DataFrame) -> DataFrame:
+    """Current category totals from the latest totals of each product."""
+    latest = _latest_per(read_change_log(spark, target, PRODUCT_STATE_SCHEMA), "product_id")
+    names = dim_products.select("product_id", F.col("product_category_name_english").alias("category"))
+    return (latest.join(names, "product_id").groupBy("category")
+            .agg(money(F.sum("revenue_exact")).alias("item_revenue"),
+                 money(F.sum("freight_exact")).alias("total_freight"),
+                 F.sum("items_sold").alias("items_sold"))
             .orderBy(F.col("item_revenue").desc_nulls_first(), F.col("category").asc_nulls_last()))
 
 

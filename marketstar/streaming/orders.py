@@ -1,18 +1,14 @@
-"""Streaming jobs over order exports: fact upsert, monthly revenue, status counts.
+"""Streaming jobs over order exports: order facts, monthly revenue, status counts.
 
-All three share one plan: parse the streamed order rows, then track each
-order's latest version in checkpointed state. Payments are static: their
-totals are joined to the small per-batch output or at read time, never to the
-whole stream. The jobs differ only in what each micro-batch writes:
+Exports can deliver an order several times: repeats, newer versions, and older
+versions arriving late. All three jobs keep the latest version of each order in
+Spark's checkpointed state with a built-in aggregation. Each micro-batch appends
+the current version of the orders that it touched to a log, and a report takes
+each order's latest version from there. An order thus moves between months or
+statuses as its versions arrive, and a late or repeated one changes nothing.
 
-* the upsert writes the new current versions;
-* monthly revenue writes per-month deltas of paid revenue and paid orders;
-* status counts write per-status deltas of order counts.
-
-Results are read back by resolving the change log: the greatest version per
-order for the upsert, sums of deltas for the two aggregates. Per-batch deltas are
-already aggregated, so the log grows with batches times months or statuses,
-not with orders.
+State and log hold only the columns that a job needs. Payments are static; they
+are joined when a result is read, not to each micro-batch.
 """
 
 from __future__ import annotations
@@ -21,117 +17,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketstar.functions import money, month_start, percent
 from marketstar.operators.cleaning import ORDER_TIME_COLUMNS, order_facts, parse_order_times, payments_per_order
-from marketstar.runtime import checkpoint_root
-from marketstar.streaming.versions import (
-    CHANGE,
-    batch_writer,
-    latest_version_changes,
-    read_change_log,
-    run_until_caught_up,
-)
-
-
-VERSION_COLUMNS = ("order_id", "customer_id", "order_status", *ORDER_TIME_COLUMNS, "extracted_at")
-VERSION_SCHEMA = T.StructType([
-    T.StructField("order_id", T.StringType()),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("order_status", T.StringType()),
-    *[T.StructField(c, T.TimestampNTZType()) for c in ORDER_TIME_COLUMNS],
-    T.StructField("extracted_at", T.TimestampNTZType()),
-])
-
-
-def _latest_version(versions: DataFrame) -> DataFrame:
-    others = [c for c in VERSION_COLUMNS if c not in ("order_id", "extracted_at")]
-    return (versions.groupBy("order_id")
-            .agg(F.max(F.struct("extracted_at", *others)).alias("_v"))
-            .select("order_id", *[F.col(f"_v.{c}").alias(c) for c in VERSION_COLUMNS if c != "order_id"])
-            .select(*VERSION_COLUMNS))
+from marketstar.operators.operations import order_status_breakdown
+from marketstar.operators.revenue import monthly_revenue
+from marketstar.streaming.versions import batch_writer, read_change_log, run_until_caught_up
 
+FACT_COLUMNS = ("customer_id", "order_status", *ORDER_TIME_COLUMNS)
+REVENUE_COLUMNS = ("order_purchase_timestamp",)
+STATUS_COLUMNS = ("order_status",)
 
-def upsert_order_versions(order_stream: DataFrame, target: str, checkpoint: str):
-    """Merge streamed order exports into the version table at ``target``, keyed by order id.
-
-    A built-in streaming aggregation keeps the greatest version per order
-    (latest ``extracted_at`` first) in the state store; in update mode each
-    micro-batch emits only the orders it touched, with their current version,
-    and those rows are appended to the version table under the batch id.
-    Payments are static and attached when the table is read, so neither the
-    state nor each micro-batch carries them.
-    """
-    latest = _latest_version(parse_order_times(order_stream))
-    writer = batch_writer(target, lambda batch: batch)
-    return run_until_caught_up(latest.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
 
+def _latest(versions: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    newest = F.max(F.struct("extracted_at", *columns)).alias("newest")
+    return versions.groupBy("order_id").agg(newest).select("order_id", "newest.*")
 
-def read_order_facts(spark: SparkSession, target: str, raw_payments: DataFrame) -> DataFrame:
-    """The order fact table: each order's greatest written version with its payment total."""
-    latest = _latest_version(read_change_log(spark, target, VERSION_SCHEMA))
-    return order_facts(latest, payments_per_order(raw_payments))
 
+def _follow_versions(order_stream: DataFrame, columns: tuple[str, ...], target: str, checkpoint: str):
+    """Append the current version of each touched order to the log at ``target``, batch by batch."""
+    times = tuple(c for c in ORDER_TIME_COLUMNS if c in columns)
+    parsed = parse_order_times(order_stream.select("order_id", "extracted_at", *columns), times)
+    writer = batch_writer(target, lambda batch: batch)
+    return run_until_caught_up(_latest(parsed, columns).writeStream.outputMode("update").foreachBatch(writer), checkpoint)
 
-MONTH_DELTA_SCHEMA = T.StructType([
-    T.StructField("month", T.TimestampNTZType()),
-    T.StructField("revenue_delta", T.DecimalType(38, 2)),
-    T.StructField("orders_delta", T.LongType()),
-])
 
+def _current_versions(spark: SparkSession, columns: tuple[str, ...], target: str) -> DataFrame:
+    def kind(column: str) -> T.DataType:
+        return T.TimestampNTZType() if column in (*ORDER_TIME_COLUMNS, "extracted_at") else T.StringType()
 
-def stream_monthly_revenue(order_stream: DataFrame, raw_payments: DataFrame, target: str, checkpoint: str):
-    """Keep per-month paid revenue and paid order deltas current in ``target``.
+    schema = T.StructType([T.StructField(c, kind(c)) for c in ("order_id", "extracted_at", *columns)])
+    return _latest(read_change_log(spark, target, schema), columns)
 
-    Only (order, purchase time, version) is tracked in state. Payment totals
-    are computed once and checkpointed before the stream starts, and each
-    micro-batch joins them to its own change rows only, a small side the
-    batch planner can broadcast.
-    """
-    checkpoint_root(order_stream.sparkSession)
-    totals = payments_per_order(raw_payments).checkpoint(eager=True)
-    versions = parse_order_times(order_stream).select("order_id", "order_purchase_timestamp", "extracted_at")
-    changes = latest_version_changes(versions, "order_id", "extracted_at")
 
-    def deltas(batch: DataFrame) -> DataFrame:
-        paid = batch.join(totals, "order_id").where(F.col("payment_value").isNotNull())
-        return (paid.groupBy(month_start(F.col("order_purchase_timestamp")).alias("month"))
-                .agg(F.sum(F.col("payment_value") * F.col(CHANGE)).cast("decimal(38,2)").alias("revenue_delta"),
-                     F.sum(F.col(CHANGE)).cast("long").alias("orders_delta")))
+def upsert_order_versions(order_stream: DataFrame, target: str, checkpoint: str):
+    """Merge streamed order exports into the version log at ``target``, keyed by order id."""
+    return _follow_versions(order_stream, FACT_COLUMNS, target, checkpoint)
 
-    return run_until_caught_up(changes.writeStream.foreachBatch(batch_writer(target, deltas)), checkpoint)
 
+def read_order_facts(spark: SparkSession, target: str, raw_payments: DataFrame) -> DataFrame:
+    """The order fact table: each order's latest version with its payment total."""
+    return order_facts(_current_versions(spark, FACT_COLUMNS, target), payments_per_order(raw_payments))
 
-def read_monthly_revenue(spark: SparkSession, target: str) -> DataFrame:
-    """Current monthly paid revenue and orders from the delta log."""
-    log = read_change_log(spark, target, MONTH_DELTA_SCHEMA)
-    return (log.groupBy("month")
-            .agg(money(F.sum("revenue_delta")).alias("revenue"), F.sum("orders_delta").cast("long").alias("orders"))
-            .where(F.col("orders") > 0)
-            .orderBy(F.col("month").asc_nulls_last()))
 
+def write_order_facts(spark: SparkSession, target: str, raw_payments: DataFrame, table: str) -> DataFrame:
+    """Replace the Parquet table at ``table`` by the current order facts, one row per order.
 
-STATUS_DELTA_SCHEMA = T.StructType([
-    T.StructField("order_status", T.StringType()),
-    T.StructField("orders_delta", T.LongType()),
-])
+    The version log stays the record, so a stop during the write is mended by the next call.
+    """
+    read_order_facts(spark, target, raw_payments).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
 
 
-def stream_order_status_counts(order_stream: DataFrame, target: str, checkpoint: str):
-    """Keep per-status order count deltas current in ``target``; orders move on newer versions."""
-    versions = order_stream.select("order_id", "order_status", "extracted_at")
-    changes = latest_version_changes(versions, "order_id", "extracted_at")
+def stream_monthly_revenue(order_stream: DataFrame, target: str, checkpoint: str):
+    """Keep the purchase time of each order's latest version current in ``target``."""
+    return _follow_versions(order_stream, REVENUE_COLUMNS, target, checkpoint)
 
-    def deltas(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("order_status").agg(F.sum(F.col(CHANGE)).cast("long").alias("orders_delta"))
 
-    return run_until_caught_up(changes.writeStream.foreachBatch(batch_writer(target, deltas)), checkpoint)
+def read_monthly_revenue(spark: SparkSession, target: str, raw_payments: DataFrame) -> DataFrame:
+    """Current monthly paid revenue and paid orders."""
+    orders = _current_versions(spark, REVENUE_COLUMNS, target)
+    return monthly_revenue(orders.join(payments_per_order(raw_payments), "order_id"))
+
+
+def stream_order_status_counts(order_stream: DataFrame, target: str, checkpoint: str):
+    """Keep the status of each order's latest version current in ``target``."""
+    return _follow_versions(order_stream, STATUS_COLUMNS, target, checkpoint)
 
 
 def read_order_status_counts(spark: SparkSession, target: str) -> DataFrame:
-    """Current order count and share per status from the delta log."""
-    log = read_change_log(spark, target, STATUS_DELTA_SCHEMA)
-    counts = (log.groupBy("order_status").agg(F.sum("orders_delta").cast("long").alias("orders"))
-              .where(F.col("orders") > 0))
-    total = counts.agg(F.sum("orders")).scalar()
-    return (counts.select("order_status", "orders", percent(F.col("orders"), total).alias("pct"))
-            .orderBy(F.col("orders").desc(), F.col("order_status").asc_nulls_last()))
+    """Current order count and share per status."""
+    return order_status_breakdown(_current_versions(spark, STATUS_COLUMNS, target))

@@ -24,14 +24,14 @@ def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
 def run_incremental_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     target, progress = _folders(spark, "order-upsert")
     orders.upsert_order_versions(stream_raw_table(spark, tables_dir, "raw_orders"), target, progress)
-    return orders.read_order_facts(spark, target, read_raw_table(spark, tables_dir, "raw_payments"))
+    payments = read_raw_table(spark, tables_dir, "raw_payments")
+    return orders.write_order_facts(spark, target, payments, scratch_folder(spark, "order-facts"))
 
 
 def run_streaming_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     target, progress = _folders(spark, "monthly-revenue")
-    orders.stream_monthly_revenue(stream_raw_table(spark, tables_dir, "raw_orders"),
-                                  read_raw_table(spark, tables_dir, "raw_payments"), target, progress)
-    return orders.read_monthly_revenue(spark, target)
+    orders.stream_monthly_revenue(stream_raw_table(spark, tables_dir, "raw_orders"), target, progress)
+    return orders.read_monthly_revenue(spark, target, read_raw_table(spark, tables_dir, "raw_payments"))
 
 
 def run_streaming_order_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ def run_streaming_category_revenue(spark: SparkSession, tables_dir: str) -> Data
     target, progress = _folders(spark, "category-revenue")
     products = build_dim_products(read_raw_table(spark, tables_dir, "raw_products"),
                                   read_raw_table(spark, tables_dir, "category_translation"))
-    lines.stream_category_revenue(stream_raw_table(spark, tables_dir, "raw_order_items"), products, target, progress)
-    return lines.read_category_revenue(spark, target)
+    lines.stream_category_revenue(stream_raw_table(spark, tables_dir, "raw_order_items"), target, progress)
+    return lines.read_category_revenue(spark, target, products)
 
 
 def run_streaming_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,12 +1,4 @@
-"""Streaming building blocks: sources, version tracking and per-batch change logs.
-
-Order exports can deliver an order several times: repeats, newer versions,
-and older versions arriving late. ``latest_version_changes`` keeps each
-order's current version in Spark's checkpointed state store and turns every
-arrival of a strictly newer version into two change rows: the old version
-retracted (``_change = -1``) and the new one added (``+1``). Aggregates built
-from those changes move an order between months or statuses correctly, and
-late or repeated versions produce no change at all.
+"""Streaming building blocks: sources and per-batch change logs.
 
 Each micro-batch's output is written under its own ``batch_id`` folder with
 overwrite, so a batch replayed after a failure replaces what its first
@@ -19,15 +11,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marketstar.sources.raw import RAW_SCHEMAS, conform, table_path
 
-CHANGE = "_change"
 BATCH = "batch_id"
 
 
@@ -50,63 +39,6 @@ def stream_raw_table(spark: SparkSession, tables_dir: str, name: str,
     return conform(reader.parquet(path), RAW_SCHEMAS[name])
 
 
-def latest_version_changes(versions: DataFrame, key: str, version: str) -> DataFrame:
-    """Per ``key``, emit retract/add change rows whenever a strictly newer ``version`` arrives.
-
-    ``versions`` is a streaming DataFrame; every column other than ``key`` is
-    carried along. Output: ``key``, the carried columns, and ``_change``:
-    +1 for the version that becomes current, -1 for the one it replaces.
-    Older or equal versions arriving late emit nothing, so aggregates built
-    from the changes always count each key's newest version exactly once.
-
-    State holds one row per key, the current version, in the checkpointed
-    state store; a key with many versions costs linear work, never pairs of
-    versions. The state function is self-contained (it refers to nothing in
-    this package), so Python workers run it without this library installed.
-    """
-    carried = [f for f in versions.schema.fields if f.name != key]
-    names = [f.name for f in carried]
-    state_schema = T.StructType(carried)
-    out_schema = T.StructType([versions.schema[key], *carried, T.StructField(CHANGE, T.IntegerType())])
-    at = names.index(version)
-    columns = [key, *names, CHANGE]
-    versions = versions.select(*columns[:-1])
-
-    def track(key_value, batches, state):
-        def plain(value):
-            if value is None or value is pd.NaT:
-                return None
-            if isinstance(value, float) and value != value:
-                return None
-            if isinstance(value, pd.Timestamp):
-                return value.to_pydatetime()
-            return value
-
-        newest = None
-        for frame in batches:
-            for row in frame.itertuples(index=False, name=None):
-                stamp = row[at + 1]
-                if stamp is None or stamp is pd.NaT:
-                    continue
-                if newest is None or stamp > newest[at + 1]:
-                    newest = row
-        if newest is None:
-            return
-        new_values = tuple(plain(v) for v in newest[1:])
-        rows = []
-        if state.exists:
-            current = tuple(state.get)
-            if not new_values[at] > current[at]:
-                return
-            rows.append((key_value[0], *current, -1))
-        rows.append((key_value[0], *new_values, 1))
-        state.update(new_values)
-        yield pd.DataFrame.from_records(rows, columns=columns)
-
-    return versions.groupBy(key).applyInPandasWithState(
-        track, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
 def batch_writer(folder: str, transform: Callable[[DataFrame], DataFrame]):
     """A ``foreachBatch`` function writing ``transform(batch)`` to ``<folder>/batch_id=<id>``."""
     base = folder.rstrip("/")

@@ -72,6 +72,10 @@ def test_order_upsert_matches_batch(spark, source, tmp_path):
         lambda s, t, c: orders.upsert_order_versions(s, t, c))
     expected = build_fact_orders(read_raw_table(spark, base, "raw_orders"), payments)
     assert rows(orders.read_order_facts(spark, target, payments)) == rows(expected)
+    table = str(tmp_path / "facts")
+    for _ in range(2):
+        orders.write_order_facts(spark, target, payments, table)
+    assert rows(spark.read.parquet(table)) == rows(expected)
 
 
 def test_monthly_revenue_and_status_follow_new_versions(spark, source, tmp_path):
@@ -80,8 +84,8 @@ def test_monthly_revenue_and_status_follow_new_versions(spark, source, tmp_path)
     fact = build_fact_orders(read_raw_table(spark, base, "raw_orders"), payments)
     target = stream_in_two_runs(
         spark, tmp_path / "revenue", base, "raw_orders",
-        lambda s, t, c: orders.stream_monthly_revenue(s, payments, t, c))
-    assert rows(orders.read_monthly_revenue(spark, target)) == rows(revenue.monthly_revenue(fact))
+        lambda s, t, c: orders.stream_monthly_revenue(s, t, c))
+    assert rows(orders.read_monthly_revenue(spark, target, payments)) == rows(revenue.monthly_revenue(fact))
     target = stream_in_two_runs(
         spark, tmp_path / "status", base, "raw_orders",
         lambda s, t, c: orders.stream_order_status_counts(s, t, c), seed=11)
@@ -94,9 +98,9 @@ def test_line_and_payment_streams_count_repeats_once(spark, source, tmp_path):
                                   read_raw_table(spark, base, "category_translation"))
     target = stream_in_two_runs(
         spark, tmp_path / "lines", base, "raw_order_items",
-        lambda s, t, c: lines.stream_category_revenue(s, products, t, c))
+        lambda s, t, c: lines.stream_category_revenue(s, t, c))
     items = build_fact_order_items(read_raw_table(spark, base, "raw_order_items"))
-    assert rows(lines.read_category_revenue(spark, target)) == rows(categories.category_revenue(items, products))
+    assert rows(lines.read_category_revenue(spark, target, products)) == rows(categories.category_revenue(items, products))
     target = stream_in_two_runs(
         spark, tmp_path / "payments", base, "raw_payments",
         lambda s, t, c: lines.stream_payment_totals(s, t, c))
