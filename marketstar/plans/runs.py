@@ -8,6 +8,8 @@ in a fresh folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from marketstar.operators import (
 from marketstar.plans import jobs
 from marketstar.runtime import checkpoint_root, scratch_folder
 from marketstar.sources.raw import read_raw_table, read_raw_tables
+from marketstar.sources.warehouse import busiest_id, lookup_order_lines, write_lines_for_lookup
 
 
 def _star(spark: SparkSession, tables_dir: str) -> cleaning.Star:
@@ -297,6 +300,17 @@ def run_write_star_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.write_layout(spark, _star(spark, tables_dir), scratch_folder(spark, "star-layout"))
 
 
+def run_lookup_order_lines(
+    spark: SparkSession, tables_dir: str, product_ids: Sequence[str] | None = None, seller_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """Store the order lines for lookup, then fetch those of the given ids (by default the busiest product and seller)."""
+    folder = scratch_folder(spark, "order-lines")
+    write_lines_for_lookup(_items(spark, tables_dir), folder)
+    if product_ids is None and seller_ids is None:
+        product_ids, seller_ids = (busiest_id(spark.read.parquet(f"{folder}/by_{key}"), key) for key in ("product_id", "seller_id"))
+    return lookup_order_lines(spark, folder, product_ids or (), seller_ids or ())
+
+
 def run_refresh_star_tables(spark: SparkSession, tables_dir: str, database: str = "marketstar_warehouse") -> DataFrame:
     """Clean into a fresh star folder, then refresh the warehouse tables from it."""
     star_folder = scratch_folder(spark, "star")

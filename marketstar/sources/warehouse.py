@@ -8,6 +8,8 @@ rerun after a stop give the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,3 +96,37 @@ def layout_month_counts(spark: SparkSession, folder: str) -> DataFrame:
     orders = spark.read.parquet(f"{folder.rstrip('/')}/fact_orders")
     return (orders.groupBy(F.col("order_month").cast("string").alias("order_month"))
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+LINE_KEYS = ("product_id", "seller_id")
+
+
+def write_lines_for_lookup(fact_order_items: DataFrame, folder: str) -> None:
+    """Store order lines twice, clustered by product and by seller.
+
+    Each file covers a short range of ids, so a lookup by either key skips the
+    others by their Parquet statistics. The order id is part of the range, which
+    spreads a seller or product with very many lines over many files.
+    """
+    for key in LINE_KEYS:
+        ranged = fact_order_items.repartitionByRange(key, "order_id").sortWithinPartitions(key, "order_id")
+        ranged.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/by_{key}")
+
+
+def lookup_order_lines(
+    spark: SparkSession, folder: str, product_ids: Sequence[str] = (), seller_ids: Sequence[str] = ()
+) -> DataFrame:
+    """All stored lines of the given products or sellers; a line of both comes once.
+
+    Ids match exactly, NULL never does, and an empty list matches nothing.
+    """
+    by_product, by_seller = (spark.read.parquet(f"{folder.rstrip('/')}/by_{key}") for key in LINE_KEYS)
+    wanted = F.col("product_id").isin(*product_ids)
+    others = by_seller.where(F.col("seller_id").isin(*seller_ids) & ~F.coalesce(wanted, F.lit(False)))
+    return by_product.where(wanted).unionByName(others)
+
+
+def busiest_id(fact_order_items: DataFrame, key: str) -> list[str]:
+    """The id with the most order lines, the smallest among equals; empty if there is none."""
+    counts = fact_order_items.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
+    return [row[key] for row in counts.orderBy(F.desc("lines"), key).limit(1).collect()]

@@ -12,7 +12,9 @@ from marketstar.operators.cleaning import fact_orders_as_of
 from marketstar.operators.operations import delivery_vs_estimate
 from marketstar.operators.sellers import seller_revenue
 from marketstar.sources.raw import RAW_SCHEMAS
-from marketstar.streaming.versions import read_change_log
+from marketstar.sources.warehouse import lookup_order_lines, write_lines_for_lookup
+from marketstar.streaming.lines import read_category_revenue, stream_category_revenue
+from marketstar.streaming.versions import read_change_log, stream_raw_table
 
 
 def _order(order_id, customer, delivered, promised="2022-01-10 00:00:00", at=dt.datetime(2022, 6, 1), bought="2022-01-02 10:00:00"):
@@ -60,3 +62,26 @@ def test_only_a_missing_change_log_is_empty(spark, scratch):
     spark.createDataFrame([], schema).write.parquet(str(scratch / "log"))
     with pytest.raises(AnalysisException):  # a column that is there twice
         read_change_log(spark, str(scratch / "log"), schema.add("batch_id", "long")).count()
+
+
+def test_lines_of_products_or_sellers(spark, scratch):
+    lines = [("o1", "p1", "s1"), ("o1", "p1", "s1"), ("o2", "p1", "s2"), ("o3", None, "s1"), ("o4", "p2", None), ("o5", "p3", "s3")]
+    write_lines_for_lookup(spark.createDataFrame(lines, "order_id string, product_id string, seller_id string"), str(scratch))
+
+    def found(**ids):
+        return sorted(map(tuple, lookup_order_lines(spark, str(scratch), **ids).collect()), key=str)
+
+    assert found(product_ids=["p1"], seller_ids=["s1"]) == sorted(lines[:4], key=str)
+    assert found(seller_ids=["s1"]) == sorted([*lines[:2], lines[3]], key=str)
+    assert found(product_ids=["p2", "P1", "none"]) == [lines[4]]
+    assert found() == []
+
+
+def test_category_stream_with_one_dominant_product(spark, scratch):
+    lines = [(f"o{i}", 1, "hot", "s", None, Decimal("2.00"), None) for i in range(500)] + [("o1", 2, "rare", "s", None, Decimal("1.00"), None)]
+    landing = str(scratch / "raw_order_items.parquet")
+    spark.createDataFrame([*lines, *lines[:50]], RAW_SCHEMAS["raw_order_items"]).write.parquet(landing)
+    target = str(scratch / "target")
+    stream_category_revenue(stream_raw_table(spark, str(scratch), "raw_order_items"), target, str(scratch / "progress"))
+    products = spark.createDataFrame([("hot", "toys"), ("rare", "toys")], "product_id string, product_category_name_english string")
+    assert [tuple(r) for r in read_category_revenue(spark, target, products).collect()] == [("toys", Decimal("1001.00"), None, 501)]
