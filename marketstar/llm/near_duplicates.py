@@ -134,15 +134,13 @@ def _signatures(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Itera
         })
 
 
-def candidate_pairs(
-    ids: np.ndarray, group: np.ndarray, band: np.ndarray, draws: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def candidate_pairs(ids: np.ndarray, group: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One pair worth verifying for each row at most, and which rows have led.
 
-    Rows are ordered by group, and ``band`` numbers each group's band. In each
-    turn the first open row of every group leads, and those that draw like it
-    are closed. A row is paired with the leader that it is most like. Two that
-    agree in an earlier band as well have met there.
+    Rows are ordered by group. In each turn the first open row of every group
+    leads, and those that draw like it are closed. A row is paired with the
+    leader that it is most like. Two rows that agree in several bands may follow
+    another leader in some, so each band passes on its own pairs.
     """
     led, most, partner = np.zeros(len(ids), bool), np.zeros(len(ids)), np.arange(len(ids))
     open_ = np.arange(len(ids))
@@ -159,8 +157,6 @@ def candidate_pairs(
         partner[open_[better]], most[open_[better]] = leader[better], like[better]
         open_ = open_[like < ALIKE]
     rows = np.flatnonzero(most >= MAYBE)
-    agree = (draws[rows] == draws[partner[rows]]).reshape(-1, BANDS, BAND_DRAWS).all(axis=2)
-    rows = rows[agree.argmax(axis=1) == band[rows]]
     return ids[partner[rows]], ids[rows], led
 
 
@@ -172,7 +168,7 @@ def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         group = np.cumsum(np.concatenate(([0], (key[:, 1:] != key[:, :-1]).any(axis=0))))
         ids = rows.column("id").to_numpy()
         draws = np.frombuffer(b"".join(rows.column("draws").to_pylist()), np.uint32).reshape(-1, DRAWS)
-        one, other, led = candidate_pairs(ids, group, rows.column("band_number").to_numpy(), draws)
+        one, other, led = candidate_pairs(ids, group, draws)
         led &= rows.column("split").to_numpy(zero_copy_only=False)
         return pa.RecordBatch.from_pydict({
             "a": pa.array(np.concatenate((np.minimum(one, other), ids[led]))),
@@ -241,14 +237,14 @@ def near_duplicate_groups(
     bags = signed.groupBy("bag", "bag2").agg(F.min("id").alias("first"), F.count("*").alias("times"))
     copies = kept(signed.select("id", "bag", "bag2").join(bags.where("times > 1"), ["bag", "bag2"]).where("id <> first").select(
         "id", "first"), "copies")
-    banded = signed.join(copies, "id", "left_anti").select("id", F.posexplode("bands").alias("band_number", "band"))
+    banded = signed.join(copies, "id", "left_anti").select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared = kept(banded.join(shared, "band"), "buckets")
     draws = signed.select("id", "draws")
 
     def compared(rows: DataFrame, name: str) -> DataFrame:
         ordered = rows.join(draws, "id").repartition("band", "piece", "piece2").sortWithinPartitions("band", "piece", "piece2", "id")
-        return kept(ordered.select("id", "band", "band_number", "piece", "piece2", "split", "draws").mapInArrow(
+        return kept(ordered.select("id", "band", "piece", "piece2", "split", "draws").mapInArrow(
             _compare_pieces, "a long, b long, band long"), name)
 
     # First within pieces of each bucket, then the leaders of buckets that had several pieces, each two pieces together.
@@ -257,12 +253,12 @@ def near_duplicate_groups(
         "*", F.pmod(F.xxhash64("id"), pieces).alias("piece"), F.lit(0).cast("long").alias("piece2"),
         (pieces > 1).alias("split")), "compared")
     leaders = first.where("a = b").select(F.col("a").alias("id"), "band").join(
-        shared.where(F.col("size") > PIECE).select("band", "band_number").distinct(), "band")
+        shared.where(F.col("size") > PIECE).select("band").distinct(), "band", "left_semi")
     leaders = leaders.join(leaders.groupBy("band").agg(F.ceil(F.count("*") / PIECE).alias("pieces")), "band")
     piece = F.pmod(F.xxhash64("id", F.lit(1)), F.col("pieces"))
     leaders = leaders.withColumn("own", piece).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
     second = compared(leaders.select(
-        "id", "band", "band_number", F.lit(False).alias("split"), F.least("own", "other").alias("piece"),
+        "id", "band", F.lit(False).alias("split"), F.least("own", "other").alias("piece"),
         F.greatest("own", "other").alias("piece2")), "leaders")
     pairs = kept(first.unionByName(second).where("a < b").select("a", "b").distinct(), "pairs")
 

@@ -59,6 +59,18 @@ def test_a_large_group_of_near_copies_is_one_group(documents, monkeypatch):
     assert {found[i] for i in range(300, 700)} == {300}
 
 
+def test_near_copies_meet_beside_an_earlier_document_that_is_less_alike(documents):
+    rng, texts = random.Random(10), []
+    for _ in range(80):
+        first = _words(rng, 200)
+        copy = list(first)
+        for place in range(20, 200, 40):  # a similarity of about 0.78
+            copy[place] = "edited" + _words(rng, 1)[0]
+        texts += [" ".join(first), " ".join(copy), " ".join([*copy[:-1], "end"])]
+    found = {r["doc_id"]: r["group_id"] for r in near_duplicate_groups(documents(texts)).collect()}
+    assert found == {i: i - (i % 3 == 2) for i in range(len(texts))}
+
+
 def test_odd_rows(documents, spark):
     texts = ["", None, " \n", "one", "one", "One two", "x " * 50000, "x " * 50001]
     found = near_duplicate_groups(documents(texts).withColumnRenamed("n_chars", "group_id")).collect()
