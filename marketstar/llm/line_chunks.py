@@ -1,9 +1,10 @@
-"""Remove passages that several documents share, by content-defined chunks of lines.
+"""Remove passages that several documents share, by runs of lines.
 
-A rolling hash over the hashes of neighbouring lines chooses where a chunk ends,
-so the same run of lines is cut alike in every document, whatever stands before
-it. A long line, which is a paragraph, is a chunk of its own as well. Chunks that
-occur more than once are compared byte by byte, and all but the first are removed.
+From every line on, and up to every line, the shortest run of lines with enough
+words is a chunk. So chunks depend on nothing but their own lines, and those of a
+shared passage cover it from its first line to its last, whatever stands around it
+and however short its lines are. Chunks that occur more than once are compared byte
+by byte, and all but the first are removed.
 """
 
 from __future__ import annotations
@@ -16,45 +17,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketstar.llm.texts import SPACES, flat_utf8, mix, span_hashes, spans, text_slices
+from marketstar.llm.texts import SPACES, flat_utf8, run_hashes, span_hashes, spans, text_slices
 from marketstar.runtime import scratch_folder
 
-#: Lines that the rolling hash covers, and lines of a chunk on average.
-WINDOW_LINES, MEAN_LINES = 2, 4
-#: Words that a chunk or a long line must have to be removed.
+#: Words that a chunk must have.
 MIN_WORDS = 20
-_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def find_chunks(raw: np.ndarray, bounds: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, ...]:
-    """Text, first line, number of lines and hash of every chunk of enough words."""
+    """Text, first line, number of lines and hash of every chunk. A line of enough words is a chunk by itself."""
     breaks = np.flatnonzero(raw == 10)
     starts = np.sort(np.concatenate((bounds[:-1], breaks + 1)))
     ends = np.sort(np.concatenate((breaks, bounds[1:])))
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(breaks, bounds)) + 1)
     opens = np.flatnonzero(np.diff(text, prepend=-1))
-    hashes = span_hashes(raw, starts, ends)
-    words = np.searchsorted(spans(~SPACES[raw], bounds)[0], np.stack((starts, ends)))
-    words = words[1] - words[0]
-
-    rolling = hashes.copy()
-    for back in range(1, WINDOW_LINES):
-        earlier = np.zeros_like(hashes)
-        earlier[back:] = np.where(text[back:] == text[:-back], hashes[:-back], 0)
-        rolling += earlier * _STEP * np.uint64(back)
-    begins = np.zeros(len(hashes), bool)
-    begins[1:] = mix(rolling[:-1]) % np.uint64(MEAN_LINES) == 0
-    begins[opens] = True
-    first = np.flatnonzero(begins)
-    lines = np.diff(np.append(first, len(hashes)))
-    place = np.arange(len(hashes)) - np.repeat(first, lines)
-    names = np.add.reduceat(mix(hashes + _STEP * place.astype(np.uint64)), first) if len(first) else hashes
-    several = np.flatnonzero((lines > 1) & (np.add.reduceat(words, first) >= min_words)) if len(first) else first
-    long = np.flatnonzero(words >= min_words)
-
-    at = np.concatenate((first[several], long))
-    count = np.concatenate((lines[several], np.ones(len(long), np.int64)))
-    return text[at], at - opens[text[at]], count, np.concatenate((mix(names[several]), hashes[long]))
+    closes = np.append(opens[1:], len(text))
+    words = np.searchsorted(spans(~SPACES[raw], bounds)[0], np.append(starts, len(raw)))  # before each line
+
+    filled = np.flatnonzero(np.diff(words))
+    onward = np.searchsorted(words, words[filled] + min_words)
+    back = np.searchsorted(words, words[filled + 1] - min_words, "right") - 1
+    fits, reaches = onward <= closes[text[filled]], back >= opens[text[filled]]
+    first = np.concatenate((filled[fits], back[reaches]))
+    end = np.concatenate((onward[fits], filled[reaches] + 1))
+    first, end = np.divmod(np.unique(first * (len(text) + 1) + end), len(text) + 1)
+    return text[first], first - opens[text[first]], end - first, run_hashes(span_hashes(raw, starts, ends), first, end)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
@@ -80,9 +67,14 @@ def _without_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for part in text_slices(batches, "text"):
         texts, removed = [], []
         for text, chunks in zip(part.column("text").to_pylist(), part.column("chunks").to_pylist()):
-            gone = {i for chunk in chunks or () for i in range(chunk["line"], chunk["line"] + chunk["lines"])}
+            gone = {i for chunk in chunks or () for i in range(chunk["line"] + chunk["kept"], chunk["line"] + chunk["lines"])}
             if gone:
-                text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+                lines, last = text.split("\n"), None
+                for i in sorted(gone):  # blank lines between removed lines go with them
+                    if last is not None and not any(map(str.strip, lines[last + 1 : i])):
+                        gone.update(range(last + 1, i))
+                    last = i
+                text = "\n".join(line for i, line in enumerate(lines) if i not in gone)
             texts.append(text)
             removed.append(len(gone))
         yield pa.RecordBatch.from_arrays(
@@ -97,7 +89,8 @@ def remove_repeated_chunks(
 
     The first occurrence stays: that of the smallest id, then the earliest line.
     A copy of a whole document thus loses every passage of ``min_words`` words
-    or more. Shorter lines go only as part of such a passage. Null texts stay
+    or more. Shorter lines go only as part of such a passage. Where a passage
+    overlaps its own first occurrence, the lines of that stay. Null texts stay
     null, and empty texts and rows with a null id stay as they are. Rows that
     share an id are treated alike. A column of the input that is called like
     ``removed_column`` is replaced.
@@ -111,8 +104,10 @@ def remove_repeated_chunks(
     chunks = spark.read.parquet(f"{folder}/chunks")
     repeated = chunks.groupBy("hash").agg(
         F.count("*").alias("times"), F.min(F.struct("id", "line")).alias("first")).where("times > 1").drop("times")
+    # Lines at the start of a chunk that its first occurrence holds too; that one is kept whole.
+    kept = F.when(F.col("id") == F.col("first.id"), F.greatest(F.lit(0), F.col("first.line") + F.col("lines") - F.col("line"))).otherwise(0)
     chunks.join(repeated, "hash").groupBy("id").agg(
-        F.collect_set(F.struct("line", "lines", "hash", (F.struct("id", "line") == F.col("first")).alias("stays"))).alias("chunks")
+        F.collect_set(F.struct("line", "lines", "hash", kept.alias("kept"))).alias("chunks")
     ).write.parquet(f"{folder}/repeated")
     repeated = spark.read.parquet(f"{folder}/repeated")
 
@@ -124,9 +119,9 @@ def remove_repeated_chunks(
     )
     differing.write.parquet(f"{folder}/differing")
     differing = spark.read.parquet(f"{folder}/differing")
-    going = repeated.select("id", F.explode("chunks").alias("chunk")).where("NOT chunk.stays").join(
+    going = repeated.select("id", F.explode("chunks").alias("chunk")).where("chunk.kept < chunk.lines").join(
         differing, F.col("chunk.hash") == differing["hash"], "left_anti"
-    ).groupBy("id").agg(F.collect_list(F.struct("chunk.line", "chunk.lines")).alias("chunks"))
+    ).groupBy("id").agg(F.collect_list(F.struct("chunk.line", "chunk.lines", "chunk.kept")).alias("chunks"))
 
     rows = documents.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"),

@@ -92,6 +92,14 @@ def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case
     return mix(out)
 
 
+def run_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of neighbouring hashes, from ``first`` up to ``end``. Runs may overlap."""
+    up, down = _powers(1 << max(20, len(hashes).bit_length()))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(mix(hashes + np.uint64(_BASE)) * up[: len(hashes)], out=sums[1:])
+    return mix((sums[end] - sums[first]) * down[first])
+
+
 def word_hashes(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, in order and without regard to ASCII case, and the index of each text's first word."""
     starts, ends = spans(~SPACES[raw], bounds)

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from marketstar.llm.line_chunks import remove_repeated_chunks
 
 
@@ -23,6 +25,20 @@ def test_shared_passages_stay_once_and_other_lines_stay(documents):
         assert found[i]["removed_lines"] == len(texts[i].split("\n")) - len(left)
 
 
+@pytest.mark.parametrize(("count", "words"), [(6, 10), (10, 6), (10, 10), (30, 2)])
+def test_passages_of_short_lines_go_from_first_line_to_last(documents, count, words):
+    passages = [_lines(100 + i, count, words) for i in range(20)]
+    own = [_lines(200 + i, 2, 8) for i in range(40)]
+    texts = ["\n".join([own[i][0], *passages[i % 20], own[i][1]]) for i in range(40)]
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_chunks(documents(texts)).collect()}
+    assert found == {i: texts[i] if i < 20 else "\n".join(own[i]) for i in range(40)}
+
+
+def test_a_passage_that_overlaps_itself_stays_once(documents):
+    line = _lines(5, 1, 12)[0]
+    assert remove_repeated_chunks(documents(["\n".join([line] * 9)])).first()["text"] == f"{line}\n{line}"
+
+
 def test_short_repeated_lines_and_odd_rows_stay(documents, spark):
     texts = ["Yes.\nNo.", "Yes.\nNo.", "", None, "\n\n\n", " ".join(["x"] * 100000), "a\r\nb"]
     docs = documents(texts).withColumnRenamed("n_chars", "removed_lines")
