@@ -6,8 +6,10 @@ shingle for each of a number of hash functions, so that two documents draw alike
 as often as their weighted Jaccard similarity says. Documents that agree in a
 whole band of draws are candidates, and the exact similarity decides.
 
-Groups of copies may be of any size. Within a band, documents are compared with a
-few leaders and not with each other, and buckets are split before they are.
+Groups of copies may be of any size. Within a band, documents are first compared
+with a few leaders and not with each other, and buckets are split before they are.
+Where that leaves a bucket in several groups, documents of different groups are
+compared with each other.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ PICK_BITS = 15
 CELL_BITS, RARE = 18, 0.1
 #: Documents of a bucket that are compared in one piece.
 PIECE = 4000
-#: Share of equal draws from which a pair is verified, and from which it needs no other leader.
+#: Share of equal draws from which a pair is verified, and from which a document is compared with no other leader at first.
 MAYBE, ALIKE = 0.6, 0.8
 _HASH_BITS = 44
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
@@ -135,15 +137,15 @@ def _signatures(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Itera
 
 
 def candidate_pairs(ids: np.ndarray, group: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One pair worth verifying for each row at most, and which rows have led.
+    """Pairs of leaders and rows that are worth verifying, and which rows have led.
 
     Rows are ordered by group. In each turn the first open row of every group
-    leads, and those that draw like it are closed. A row is paired with the
-    leader that it is most like. Two rows that agree in several bands may follow
-    another leader in some, so each band passes on its own pairs.
+    leads, and those that draw like it are closed. Two rows that agree in
+    several bands may follow another leader in some, so each band passes on its
+    own pairs.
     """
-    led, most, partner = np.zeros(len(ids), bool), np.zeros(len(ids)), np.arange(len(ids))
-    open_ = np.arange(len(ids))
+    led, open_ = np.zeros(len(ids), bool), np.arange(len(ids))
+    one, other = [open_[:0]], [open_[:0]]
     while len(open_):
         first = np.flatnonzero(np.diff(group[open_], prepend=-1))
         led[open_[first]] = True
@@ -153,28 +155,19 @@ def candidate_pairs(ids: np.ndarray, group: np.ndarray, draws: np.ndarray) -> tu
         like = np.empty(len(open_))
         for i in range(0, len(open_), 20_000):
             like[i : i + 20_000] = (draws[open_[i : i + 20_000]] == draws[leader[i : i + 20_000]]).mean(axis=1)
-        better = like > most[open_]
-        partner[open_[better]], most[open_[better]] = leader[better], like[better]
+        one.append(leader[like >= MAYBE])
+        other.append(open_[like >= MAYBE])
         open_ = open_[like < ALIKE]
-    rows = np.flatnonzero(most >= MAYBE)
-    return ids[partner[rows]], ids[rows], led
+    return ids[np.concatenate(one)], ids[np.concatenate(other)], led
 
 
-def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidates of each piece, and as pairs with themselves the leaders of buckets in several pieces. Pieces follow each other in order, and one may go on in the next batch.
+def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Rows of one or more whole pieces, the number of each row's piece, and the draws. Pieces follow each other in order, and one may go on in the next batch.
     """
-    def compared(rows: pa.Table) -> pa.RecordBatch:
+    def numbered(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
         key = np.stack([rows.column(c).to_numpy() for c in ("band", "piece", "piece2")])
-        group = np.cumsum(np.concatenate(([0], (key[:, 1:] != key[:, :-1]).any(axis=0))))
-        ids = rows.column("id").to_numpy()
         draws = np.frombuffer(b"".join(rows.column("draws").to_pylist()), np.uint32).reshape(-1, DRAWS)
-        one, other, led = candidate_pairs(ids, group, draws)
-        led &= rows.column("split").to_numpy(zero_copy_only=False)
-        return pa.RecordBatch.from_pydict({
-            "a": pa.array(np.concatenate((np.minimum(one, other), ids[led]))),
-            "b": pa.array(np.concatenate((np.maximum(one, other), ids[led]))),
-            "band": pa.array(np.concatenate((np.zeros(len(one), np.int64), key[0, led]))),
-        })
+        return rows, np.cumsum(np.concatenate(([0], (key[:, 1:] != key[:, :-1]).any(axis=0)))), draws
 
     kept = None
     for batch in batches:
@@ -187,10 +180,56 @@ def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             same &= values == values[-1]
         last = int(np.flatnonzero(~same)[-1]) + 1 if not same.all() else 0
         if last:
-            yield compared(rows.slice(0, last))
+            yield numbered(rows.slice(0, last))
         kept = rows.slice(last)
     if kept is not None and len(kept):
-        yield compared(kept)
+        yield numbered(kept)
+
+
+def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Candidates of each piece, and as pairs with themselves the leaders of buckets in several pieces."""
+    for rows, group, draws in _whole_pieces(batches):
+        ids, band = rows.column("id").to_numpy(), rows.column("band").to_numpy()
+        one, other, led = candidate_pairs(ids, group, draws)
+        led &= rows.column("split").to_numpy(zero_copy_only=False)
+        yield pa.RecordBatch.from_pydict({
+            "a": pa.array(np.concatenate((np.minimum(one, other), ids[led]))),
+            "b": pa.array(np.concatenate((np.maximum(one, other), ids[led]))),
+            "band": pa.array(np.concatenate((np.zeros(len(one), np.int64), band[led]))),
+        })
+
+
+def _compare_groups(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.RecordBatch]:
+    """Candidates of different groups in each piece, of which one asks and the other doesn't: all, or the nearest of each that asks."""
+    for rows, piece, draws in _whole_pieces(batches):
+        ids, label = rows.column("id").to_numpy(), rows.column("label").to_numpy()
+        asks = rows.column("asks").to_numpy(zero_copy_only=False)
+        first = np.flatnonzero(np.diff(piece, prepend=-1))
+        one, other, size = [ids[:0]], [ids[:0]], 0
+        for start, end in zip(first, np.append(first[1:], len(ids))):
+            asking, asked = start + np.flatnonzero(asks[start:end]), start + np.flatnonzero(~asks[start:end])
+            step = max(1, 500_000 // max(1, len(asked)))
+            for i in range(0, len(asking) if len(asked) else 0, step):
+                part = asking[i : i + step]
+                like = np.zeros((len(part), len(asked)), np.uint8)
+                for d in range(DRAWS):
+                    like += draws[part, d][:, None] == draws[asked, d]
+                like[label[part][:, None] == label[asked]] = 0
+                if nearest:
+                    like[np.arange(len(asked)) != like.argmax(axis=1)[:, None]] = 0
+                x, y = np.nonzero(like >= MAYBE * DRAWS)
+                one.append(ids[part[x]])
+                other.append(ids[asked[y]])
+                size += len(x)
+                if size > 500_000:
+                    yield _pairs(one, other)
+                    one, other, size = [ids[:0]], [ids[:0]], 0
+        yield _pairs(one, other)
+
+
+def _pairs(one: list[np.ndarray], other: list[np.ndarray]) -> pa.RecordBatch:
+    a, b = np.concatenate(one), np.concatenate(other)
+    return pa.RecordBatch.from_pydict({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b))})
 
 
 def _similarities(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -211,6 +250,27 @@ def _similarities(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Ite
                 ["a", "b", "similarity"])
 
 
+def _groups_apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of buckets that hold several groups, in pieces where any two of different groups meet.
+
+    All but those of a bucket's largest group ask, and all are asked.
+    """
+    rows = shared.select("id", "band").join(groups, F.col("id") == F.col("node"), "left").select(
+        "id", "band", F.coalesce("component", "id").alias("label"))
+    sizes = rows.groupBy("band", "label").agg(F.count("*").alias("times")).groupBy("band").agg(
+        F.sum("times").alias("size"), F.max(F.struct("times", "label")).alias("largest")).where("size > largest.times")
+    rows = rows.join(sizes, "band").withColumn("asking", F.ceil((F.col("size") - F.col("largest.times")) / PIECE)).withColumn(
+        "asked", F.ceil(F.col("size") / PIECE))
+
+    def dealt(rows: DataFrame, own: str, own_pieces: str, other: str, other_pieces: str, asks: bool) -> DataFrame:
+        return rows.withColumn(own, F.pmod(F.xxhash64("id"), F.col(own_pieces))).withColumn(
+            other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_pieces) - 1))).select(
+            "id", "band", "label", "piece", "piece2", F.lit(asks).alias("asks"))
+
+    return dealt(rows.where("label <> largest.label"), "piece", "asking", "piece2", "asked", True).unionByName(
+        dealt(rows, "piece2", "asked", "piece", "asking", False))
+
+
 def near_duplicate_groups(
     documents: DataFrame, threshold: float = THRESHOLD, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -242,9 +302,11 @@ def near_duplicate_groups(
     shared = kept(banded.join(shared, "band"), "buckets")
     draws = signed.select("id", "draws")
 
+    def in_pieces(rows: DataFrame) -> DataFrame:
+        return rows.join(draws, "id").repartition("band", "piece", "piece2").sortWithinPartitions("band", "piece", "piece2", "id")
+
     def compared(rows: DataFrame, name: str) -> DataFrame:
-        ordered = rows.join(draws, "id").repartition("band", "piece", "piece2").sortWithinPartitions("band", "piece", "piece2", "id")
-        return kept(ordered.select("id", "band", "piece", "piece2", "split", "draws").mapInArrow(
+        return kept(in_pieces(rows).select("id", "band", "piece", "piece2", "split", "draws").mapInArrow(
             _compare_pieces, "a long, b long, band long"), name)
 
     # First within pieces of each bucket, then the leaders of buckets that had several pieces, each two pieces together.
@@ -262,14 +324,31 @@ def near_duplicate_groups(
         F.greatest("own", "other").alias("piece2")), "leaders")
     pairs = kept(first.unionByName(second).where("a < b").select("a", "b").distinct(), "pairs")
 
-    involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    # Two documents of a bucket have met. Of larger ones, any may be compared again.
+    involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(shared.where("size > 2").select("id")).distinct()
     involved = kept(texts.join(involved.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts")
-    both = pairs.join(involved.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        involved.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
-    similar = both.mapInArrow(lambda batches: _similarities(batches, weights), "a long, b long, similarity double")
-    links = kept(similar.where(F.col("similarity") >= threshold).select("a", "b"), "links")
 
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        both = pairs.join(involved.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
+            involved.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
+        similar = both.mapInArrow(lambda batches: _similarities(batches, weights), "a long, b long, similarity double")
+        return kept(similar.where(F.col("similarity") >= threshold).select("a", "b"), name)
+
+    links = linked(pairs, "links")
     groups = connected_components(links)
+    # The nearest first: what they link needs no more comparing.
+    for turn, nearest in (("nearest", True), ("rest", False)):
+        apart = in_pieces(_groups_apart(shared.where("size > 2"), groups)).select("id", "band", "piece", "piece2", "label", "asks", "draws")
+        fresh = apart.mapInArrow(lambda batches, nearest=nearest: _compare_groups(batches, nearest), "a long, b long").distinct()
+        fresh = kept(fresh.join(pairs, ["a", "b"], "left_anti"), f"pairs-{turn}")
+        if fresh.isEmpty():
+            continue
+        found = linked(fresh, f"links-{turn}")
+        pairs = pairs.unionByName(fresh)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            groups = connected_components(links)
+
     copies = copies.join(groups, copies["first"] == groups["node"], "left").select("id", F.coalesce("component", "first").alias("group_id"))
     grouped = groups.select(F.col("node").alias("id"), F.col("component").alias("group_id")).unionByName(copies)
     grouped = grouped.groupBy("id").agg(F.min("group_id").alias("group_id"))

@@ -71,6 +71,24 @@ def test_near_copies_meet_beside_an_earlier_document_that_is_less_alike(document
     assert found == {i: i - (i % 3 == 2) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("piece", [4000, 2])
+def test_documents_that_follow_a_leader_that_is_not_near_are_compared(documents, monkeypatch, piece):
+    from marketstar.llm import near_duplicates
+
+    monkeypatch.setattr(near_duplicates, "PIECE", piece)
+    rng, texts = random.Random(11), []
+    for _ in range(250):
+        first = _words(rng, 200)
+        one, other = list(first), list(first)
+        for place in range(20, 200, 40):  # both are about 0.77 similar to the first, and 0.85 to each other
+            one[place] = other[place] = "edited" + _words(rng, 1)[0]
+        for place in (20, 60, 100):
+            other[place] = "again" + _words(rng, 1)[0]
+        texts += [" ".join(first), " ".join([*one[:-1], "end"]), " ".join([*other[:-1], "close"])]
+    found = {r["doc_id"]: r["group_id"] for r in near_duplicate_groups(documents(texts)).collect()}
+    assert found == {i: i - (i % 3 == 2) for i in range(len(texts))}
+
+
 def test_odd_rows(documents, spark):
     texts = ["", None, " \n", "one", "one", "One two", "x " * 50000, "x " * 50001]
     found = near_duplicate_groups(documents(texts).withColumnRenamed("n_chars", "group_id")).collect()
