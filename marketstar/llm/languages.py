@@ -21,7 +21,7 @@ from marketstar.llm.texts import FOLDED_CODES, flat_utf8, mix, text_slices
 from marketstar.runtime import scratch_folder
 
 CELL_BITS = 15
-#: Labelled texts that the trigram model is fitted on, about.
+#: Labelled texts of each language that the trigram model is fitted on, about.
 SAMPLE_TEXTS = 20_000
 #: A long text weighs no more than this many independent trigrams.
 TEXT_WEIGHT = 40
@@ -59,9 +59,12 @@ def _trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def fit_trigrams(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> TrigramModel:
-    """Fit the text model on rows of (text, language). At most about ``sample_texts`` of them are drawn, by a hash of the text."""
+    """Fit the text model on rows of (text, language). Of each language about ``sample_texts`` are drawn, by a hash of the text, or all if it has fewer."""
     labelled = labelled.where("text IS NOT NULL AND language IS NOT NULL")
-    every = max(1, round(labelled.select("language").count() / sample_texts))
+    sizes = labelled.groupBy("language").count().where(F.col("count") > sample_texts).collect()
+    every = F.lit(1)
+    for language, count in sizes:
+        every = F.when(F.col("language") == language, round(count / sample_texts)).otherwise(every)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -76,7 +79,7 @@ def fit_trigrams(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Trigr
             used = np.flatnonzero(found)
             yield pa.RecordBatch.from_pydict({"language": [language] * len(used), "cell": used, "times": found[used]})
 
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select("text", "language")
+    sample = labelled.where(F.pmod(F.xxhash64("text"), every) == 0).select("text", "language")
     found = sample.mapInArrow(counted, "language string, cell long, times long").groupBy("language", "cell").agg(
         F.sum("times").alias("times")).toPandas()  # a fixed number of cells for each language
     languages = sorted(found["language"].unique())

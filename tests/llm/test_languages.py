@@ -34,6 +34,14 @@ def test_accuracy_on_held_out_texts(spark, model):
     assert all(r["accepted"] for r in found.values())
 
 
+def test_a_rare_language_is_known_among_many_texts_of_another(spark):
+    rng = random.Random(5)
+    rows = [(_text(rng, "aa", 20), "aa") for _ in range(3000)] + [(_text(rng, "bb", 20), "bb") for _ in range(4)]
+    model = fit_trigrams(spark.createDataFrame(rows, "text string, language string"), sample_texts=30)
+    assert model.languages == ["aa", "bb"]
+    assert _identified(spark, model, [(0, _text(rng, "bb", 30), None, None)])[0]["language"] == "bb"
+
+
 def test_markup_and_host_decide_where_the_text_does_not(spark, model):
     rng = random.Random(3)
     rows = [(i, _text(rng, l, 20), l, f"{l}.site.{l}") for i, l in enumerate(["aa", "bb", "cc"] * 60)]
