@@ -64,6 +64,37 @@ TEXTS = {
     "BSD-3-Clause": _BSD_START + _BSD_THIRD + _BSD_END,
 }
 
+#: Digests of longer licence texts in canonical form; those that end with an appendix also without it.
+DIGESTS = {
+    "Apache-2.0": [
+        "b66d21a9f9274712ea9a8b706175688238226d03a19102fdbd61e1a92b1832a1",
+        "ceb71884c38bccba5d6021b67e584ba0a735e0b9b711b026ca36890f2fb2262e",
+        "cfccb6d48b42ebd5fde4117b3d3d83c8946958d2cad30d4da7209354e5a5cfdf",
+    ],
+    "GPL-2.0": [
+        "03467cb4294d79093ef0b201d65bf423a83da9f3063d4b1e1d4363abebc71bfd",
+        "38d36e74a5712c9ad978f6b1749cb87db6262ee8017ba73d07889e671657975d",
+        "3a12286708745075f861f6e719ce10af04922dfb39a994b652d91c9c0cc671fd",
+    ],
+    "GPL-3.0": [
+        "ab846b564a7b7d94f6acecdf8b5bdf75e5b7170ea2d7794e37c6c42e94e5ecb4",
+        "04e0548963d30ee0cfdb15e6ec400a7873699ecd192b51347a68c31851b7348a",
+        "2c89c0d2037b72b9b973001f09cc807d22b4c1bf6228594c76f2f092340f3c16",
+    ],
+    "LGPL-3.0": [
+        "ffb08c30035f8ab241922f51a6ca6ced4e75fdecfc0cf843225c06179c3a3530",
+    ],
+    "MPL-2.0": [
+        "7f7d1ec5b1ca064fbf263cf84e3719d2828e0edd8eb9851fa242e6aafb0d86d4",
+    ],
+    "CC0-1.0": [
+        "96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f",
+    ],
+    "CC-BY-SA-4.0": [
+        "dea3e5a809d9e917d972380887d49a47b40459e4b56282cb80c32158f90b0148",
+    ],
+}
+
 #: How notices name a licence.
 NAMES = {
     "MIT": ["the MIT License", "MIT"],
@@ -91,3 +122,10 @@ OPENINGS = [
 ]
 
 RESERVED = ("All rights reserved", "LicenseRef-All-Rights-Reserved")
+
+#: Lines of the standard file headers that name a licence.
+HEADERS = [
+    ('Licensed under the Apache License, Version 2.0 (the "License");', "Apache-2.0"),
+    ("License, v. 2.0. If a copy of the MPL was not distributed with this", "MPL-2.0"),
+    ("License, v. 2.0. If a copy of the MPL was not distributed with this file,", "MPL-2.0"),
+]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm.licence_texts import NAMES, OPENINGS, RESERVED, TEXTS
+from marketstar.llm.licence_texts import DIGESTS, HEADERS, NAMES, OPENINGS, RESERVED, TEXTS
 
 #: Spellings of the same word, in canonical form.
 EQUIVALENT = {"licence": "license", "sub license": "sublicense", "non infringement": "noninfringement",
@@ -37,10 +37,12 @@ def known_digests(spark: SparkSession) -> DataFrame:
     """Digests of the known licence texts and notices, as (kind, digest, licence); a few hundred rows."""
     notices = [(f"{opening} {name}", licence) for licence, names in NAMES.items() for name in names for opening in OPENINGS]
     texts = spark.createDataFrame(list(TEXTS.items()), "licence string, text string")
-    notices = spark.createDataFrame([*notices, RESERVED], "text string, licence string")
+    notices = spark.createDataFrame([*notices, *HEADERS, RESERVED], "text string, licence string")
+    digests = spark.createDataFrame(
+        [("text", digest, licence) for licence, known in DIGESTS.items() for digest in known], "kind string, digest string, licence string")
     lines = lambda df: df.withColumn("lines", canonical_lines(F.col("text")))
     return lines(texts).select(F.lit("text").alias("kind"), whole_digest(F.col("lines")).alias("digest"), "licence").unionByName(
-        lines(notices).select(F.lit("notice").alias("kind"), F.sha2(F.col("lines")[0], 256).alias("digest"), "licence"))
+        lines(notices).select(F.lit("notice").alias("kind"), F.sha2(F.col("lines")[0], 256).alias("digest"), "licence")).unionByName(digests)
 
 
 def scan_licences(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -54,6 +56,7 @@ def scan_licences(documents: DataFrame, id_column: str = "doc_id", text_column:
     """
     known = known_digests(documents.sparkSession)
     longest = max(len(f"{o} {n}") for o in OPENINGS for names in NAMES.values() for n in names)
+    longest = max(longest, *(len(line) for line, _ in HEADERS))
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     lines = rows.select("id", canonical_lines(F.col("text")).alias("lines")).where("lines IS NOT NULL")
     short = F.filter("lines", lambda line: (F.length(line) > 0) & (F.length(line) <= longest))

@@ -1,6 +1,12 @@
+from pathlib import Path
+
+import pytest
+
 from marketstar.llm.licence_texts import TEXTS
 from marketstar.llm.licences import scan_licences
 
+COMMON = Path("/usr/share/common-licenses")
+
 
 def test_whole_texts_match_in_any_dress(documents):
     dressed = [
@@ -13,6 +19,16 @@ def test_whole_texts_match_in_any_dress(documents):
     assert found == {0: "MIT", 1: "MIT", 2: "BSD-3-Clause", 3: "0BSD", 4: None, 5: None}
 
 
+@pytest.mark.skipif(not COMMON.is_dir(), reason="this system has no folder of licence texts")
+def test_long_licences_and_their_headers(documents):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    texts = [(COMMON / name).read_text() for name in names]
+    header = ' * Licensed under the Apache License, Version 2.0 (the "License");\n * you may not use this file'
+    found = {r["doc_id"]: r for r in scan_licences(documents([*texts, texts[0].split("APPENDIX")[0], header])).collect()}
+    assert [found[i]["licence"] for i in range(8)] == [*names.values(), "Apache-2.0", None]
+    assert found[7]["notices"] == ["Apache-2.0"]
+
+
 def test_notices_are_whole_lines(documents):
     texts = [
         "Some prose.\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0.", "Released under the MIT Licence\n" * 3,
