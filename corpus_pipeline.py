@@ -1,7 +1,7 @@
 """Turn raw documents into token ids for training, in five stages.
 
 Each stage takes (spark, documents, tables_dir) and returns the documents that it
-keeps; the last returns their token ids. Between stages the documents are written
+keeps; the last returns their token ids and the text decoded from them. Between stages the documents are written
 as Parquet and read again.
 """
 
@@ -41,8 +41,8 @@ def mix_to_source_weights(spark: SparkSession, documents: DataFrame, tables_dir:
 
 
 def encode_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every mixed document, as (doc_id, ids)."""
-    return bpe_codec.encode_texts(documents, decode=False)
+    """Token ids of every mixed document and the text that they decode to, as (doc_id, ids, decoded)."""
+    return bpe_codec.encode_texts(documents)
 
 
 STAGES = [

@@ -27,7 +27,7 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, documents, scratch
     assert sum(passage in r["text"] for r in lines.values()) == 1
     assert set(groups) == set(range(60)) | set(range(65, 69))
     assert set(mixed) == set(encoded) <= set(groups)
-    assert all(r["ids"] for r in encoded.values())
+    assert all(r["ids"] and r["decoded"] for r in encoded.values())
 
 
 def test_no_documents(spark, documents, scratch):
