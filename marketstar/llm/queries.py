@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.llm import (
-    bpe_codec, fingerprints, languages, licences, line_chunks, mixing, near_duplicates, nearest_vectors, token_counts, token_files,
+    bpe_codec, centroids, chat_examples, collocations, fingerprints, languages, licences, line_chunks, mixing, near_duplicates,
+    nearest_vectors, token_counts, token_files,
 )
 from marketstar.runtime import default_partitions, scratch_folder
 
@@ -84,3 +85,23 @@ def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = languages.identify_languages(
         texts, model, F.struct("doc_id", "page_id"), F.col("text"), F.col("declared"), F.col("host"))
     return found.select("key.doc_id", "language", "confidence", "accepted", "key.page_id")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations as one example for each reply, and digest what the examples hold when read back."""
+    read = chat_examples.read_examples(chat_examples.chat_examples(conversations))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learnt = F.array_join("replies", "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+        F.length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt, 256).alias("loss_sha256"), "formatted_chars")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 numbers, among 16, with distances and the final centroids' digests."""
+    return centroids.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
