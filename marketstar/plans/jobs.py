@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from marketstar.operators import categories, customers, operations, revenue, rfm
 from marketstar.operators.cleaning import Star, build_star
 from marketstar.operators.pareto import customer_pareto
-from marketstar.runtime import checkpoint_root
+from marketstar.operators.quality import PRIMARY_KEYS
+from marketstar.operators.quarantine import BROKEN, ROW, judge_rows
+from marketstar.runtime import checkpoint_root, scratch_folder
 from marketstar.sources.raw import RawTables
 from marketstar.sources.star_io import (
     read_star_parquet,
@@ -112,6 +114,33 @@ def refresh_star_tables(spark: SparkSession, star_folder: str, database: str,
     return refresh_star(spark, star, database, location)
 
 
+def load_star_with_quarantine(spark: SparkSession, star: Star, out_folder: str) -> DataFrame:
+    """Load the rows that keep every key constraint and set the others aside.
+
+    Good rows replace ``<out_folder>/loaded/<table>``, parents before children.
+    The others replace ``<out_folder>/quarantined/<table>``, in full and with
+    the constraint that they break. Returns both row counts per table. A rerun
+    after a stop starts over and gives the same counts and a valid star.
+    """
+    base, work = out_folder.rstrip("/"), scratch_folder(spark, "quarantine")
+    keyed = {table for _, table, _ in PRIMARY_KEYS}
+    accepted, results = {}, []
+    for name, rows in star.tables().items():
+        if name in keyed:  # a stored number makes the choice among rows of one key the same for all readers
+            rows.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(f"{work}/rows/{name}")
+            rows = spark.read.parquet(f"{work}/rows/{name}")
+        judge_rows(rows, name, accepted).drop(ROW).write.parquet(f"{work}/judged/{name}")
+        judged, counts = spark.read.parquet(f"{work}/judged/{name}"), []
+        good = F.col(BROKEN).isNull()
+        for kind, part in (("loaded", judged.where(good).drop(BROKEN)), ("quarantined", judged.where(~good))):
+            seen = Observation(f"{kind}_{name}")
+            part.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{base}/{kind}/{name}")
+            counts.append(int(seen.get["rows"]))
+        accepted[name] = spark.read.parquet(f"{base}/loaded/{name}")
+        results.append((name, *counts))
+    return spark.createDataFrame(results, "table_name string, rows_loaded bigint, rows_quarantined bigint")
+
+
 REPORT_VIEWS = ("rfm_segments_summary", "vw_monthly_kpis", "vw_customer_pareto")
 
 

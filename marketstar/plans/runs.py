@@ -14,16 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.operators import (
+    baskets,
     categories,
     cleaning,
     customers,
+    history,
     operations,
     pareto,
+    persons,
     prediction,
     quality,
+    reconciliation,
     revenue,
     rfm,
     sellers,
+    subtotals,
 )
 from marketstar.plans import jobs
 from marketstar.runtime import checkpoint_root, scratch_folder
@@ -320,3 +325,33 @@ def run_refresh_star_tables(spark: SparkSession, tables_dir: str, database: str
 
 def run_predict_customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prediction.predict_customer_lifetime_value(_orders(spark, tables_dir))
+
+
+# Order history, baskets, payments and persons
+
+def run_order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.order_status_history(read_raw_table(spark, tables_dir, "raw_orders"))
+
+
+def run_products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_items(spark, tables_dir))
+
+
+def run_reconcile_order_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines are dealt by order once, which serves the de-duplication, the sums and the join."""
+    items = read_raw_table(spark, tables_dir, "raw_order_items").repartition("order_id")
+    payments = cleaning.payments_per_order(read_raw_table(spark, tables_dir, "raw_payments"))
+    return reconciliation.reconcile_order_payments(cleaning.build_fact_order_items(items), payments)
+
+
+def run_build_person_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return persons.build_person_profiles(read_raw_table(spark, tables_dir, "raw_customers"), _orders(spark, tables_dir))
+
+
+def run_revenue_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return subtotals.revenue_subtotals(star.fact_orders, star.fact_order_items, star.dim_customers, star.dim_products)
+
+
+def run_load_star_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.load_star_with_quarantine(spark, _star(spark, tables_dir), scratch_folder(spark, "star-quarantine"))
