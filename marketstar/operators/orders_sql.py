@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from marketstar.operators.cleaning_sql import with_star
 
+ORDER_EXPORTS_SQL = "SELECT DISTINCT * FROM raw_orders"
+
 ORDER_STATUS_HISTORY_SQL = """
 WITH versions AS (SELECT DISTINCT order_id, extracted_at, order_status FROM raw_orders),
 marked AS (

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.operators import (
+    activity,
     baskets,
     categories,
     cleaning,
@@ -355,3 +356,11 @@ def run_revenue_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_load_star_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.load_star_with_quarantine(spark, _star(spark, tables_dir), scratch_folder(spark, "star-quarantine"))
+
+
+def run_rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.rolling_active_customers(_orders(spark, tables_dir))
+
+
+def run_approx_best_sellers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.best_sellers_monthly(_orders(spark, tables_dir), _items(spark, tables_dir))

@@ -3,8 +3,8 @@
 Whole-row repeats count once even when they arrive in a later batch, so both
 jobs de-duplicate the stream against everything seen so far (Spark's
 streaming ``dropDuplicates`` keeps the seen rows in checkpointed state), then
-aggregate in update mode. Each micro-batch writes the groups it changed under
-its own batch folder; the current result is the latest written row per group.
+aggregate in update mode. Each micro-batch adds the groups it changed to a store;
+the current result is the latest written row per group.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketstar.functions import money
-from marketstar.streaming.versions import BATCH, batch_writer, read_change_log, run_until_caught_up
+from marketstar.streaming.versions import BATCH, read_store, run_until_caught_up, store_writer
 
 PRODUCT_STATE_SCHEMA = T.StructType([
     T.StructField("product_id", T.StringType()),
@@ -36,19 +36,19 @@ def stream_category_revenue(item_stream: DataFrame, target: str, checkpoint: str
               .agg(F.sum("price").cast("decimal(38,2)").alias("revenue_exact"),
                    F.sum("freight_value").cast("decimal(38,2)").alias("freight_exact"),
                    F.count(F.lit(1)).alias("items_sold")))
-    writer = batch_writer(target, lambda batch: batch)
+    writer = store_writer(target, lambda totals: _latest_per(totals, "product_id"))
     return run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
 
 
-def _latest_per(log: DataFrame, key: str) -> DataFrame:
-    others = [c for c in log.columns if c not in (key, BATCH)]
-    return (log.groupBy(key).agg(F.max_by(F.struct(*others), F.col(BATCH)).alias("_v"))
+def _latest_per(totals: DataFrame, key: str) -> DataFrame:
+    others = [c for c in totals.columns if c != key]
+    return (totals.groupBy(key).agg(F.max_by(F.struct(*others), F.col(BATCH)).alias("_v"))
             .select(key, "_v.*"))
 
 
 def read_category_revenue(spark: SparkSession, target: str, dim_products: DataFrame) -> DataFrame:
     """Current category totals from the latest totals of each product."""
-    latest = _latest_per(read_change_log(spark, target, PRODUCT_STATE_SCHEMA), "product_id")
+    latest = _latest_per(read_store(spark, target, PRODUCT_STATE_SCHEMA), "product_id")
     names = dim_products.select("product_id", F.col("product_category_name_english").alias("category"))
     return (latest.join(names, "product_id").groupBy("category")
             .agg(money(F.sum("revenue_exact")).alias("item_revenue"),
@@ -69,10 +69,10 @@ def stream_payment_totals(payment_stream: DataFrame, target: str, checkpoint: st
               .dropDuplicates()
               .groupBy("order_id")
               .agg(F.coalesce(F.sum("payment_value"), F.lit(0)).cast("decimal(18,2)").alias("payment_value")))
-    writer = batch_writer(target, lambda batch: batch.select("order_id", "payment_value"))
+    writer = store_writer(target, lambda totals: _latest_per(totals, "order_id"))
     return run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
 
 
 def read_payment_totals(spark: SparkSession, target: str) -> DataFrame:
-    """Current payment total per order from the update log."""
-    return _latest_per(read_change_log(spark, target, PAYMENT_STATE_SCHEMA), "order_id")
+    """Current payment total per order."""
+    return _latest_per(read_store(spark, target, PAYMENT_STATE_SCHEMA), "order_id").drop(BATCH)

@@ -3,11 +3,11 @@
 Exports can deliver an order several times: repeats, newer versions, and older
 versions arriving late. All three jobs keep the latest version of each order in
 Spark's checkpointed state with a built-in aggregation. Each micro-batch appends
-the current version of the orders that it touched to a log, and a report takes
-each order's latest version from there. An order thus moves between months or
+the current version of the orders that it touched to a store, where merges keep
+the latest, and a report takes each order's latest version from there. An order thus moves between months or
 statuses as its versions arrive, and a late or repeated one changes nothing.
 
-State and log hold only the columns that a job needs. Payments are static; they
+State and store hold only the columns that a job needs. Payments are static; they
 are joined when a result is read, not to each micro-batch.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from marketstar.operators.cleaning import ORDER_TIME_COLUMNS, order_facts, parse_order_times, payments_per_order
 from marketstar.operators.operations import order_status_breakdown
 from marketstar.operators.revenue import monthly_revenue
-from marketstar.streaming.versions import batch_writer, read_change_log, run_until_caught_up
+from marketstar.streaming.versions import BATCH, read_store, run_until_caught_up, store_writer
 
 FACT_COLUMNS = ("customer_id", "order_status", *ORDER_TIME_COLUMNS)
 REVENUE_COLUMNS = ("order_purchase_timestamp",)
@@ -33,10 +33,10 @@ def _latest(versions: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 
 def _follow_versions(order_stream: DataFrame, columns: tuple[str, ...], target: str, checkpoint: str):
-    """Append the current version of each touched order to the log at ``target``, batch by batch."""
+    """Append the current version of each touched order to the store at ``target``, batch by batch."""
     times = tuple(c for c in ORDER_TIME_COLUMNS if c in columns)
     parsed = parse_order_times(order_stream.select("order_id", "extracted_at", *columns), times)
-    writer = batch_writer(target, lambda batch: batch)
+    writer = store_writer(target, lambda versions: _latest(versions, (*columns, BATCH)))
     return run_until_caught_up(_latest(parsed, columns).writeStream.outputMode("update").foreachBatch(writer), checkpoint)
 
 
@@ -45,11 +45,11 @@ def _current_versions(spark: SparkSession, columns: tuple[str, ...], target: str
         return T.TimestampNTZType() if column in (*ORDER_TIME_COLUMNS, "extracted_at") else T.StringType()
 
     schema = T.StructType([T.StructField(c, kind(c)) for c in ("order_id", "extracted_at", *columns)])
-    return _latest(read_change_log(spark, target, schema), columns)
+    return _latest(read_store(spark, target, schema), columns)
 
 
 def upsert_order_versions(order_stream: DataFrame, target: str, checkpoint: str):
-    """Merge streamed order exports into the version log at ``target``, keyed by order id."""
+    """Merge streamed order exports into the version store at ``target``, keyed by order id."""
     return _follow_versions(order_stream, FACT_COLUMNS, target, checkpoint)
 
 
@@ -61,7 +61,7 @@ def read_order_facts(spark: SparkSession, target: str, raw_payments: DataFrame)
 def write_order_facts(spark: SparkSession, target: str, raw_payments: DataFrame, table: str) -> DataFrame:
     """Replace the Parquet table at ``table`` by the current order facts, one row per order.
 
-    The version log stays the record, so a stop during the write is mended by the next call.
+    The version store stays the record, so a stop during the write is mended by the next call.
     """
     read_order_facts(spark, target, raw_payments).write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketstar.operators.cleaning import build_dim_products
 from marketstar.runtime import scratch_folder
 from marketstar.sources.raw import read_raw_table
-from marketstar.streaming import lines, orders
+from marketstar.streaming import exports, lines, orders, sessions
 from marketstar.streaming.versions import stream_raw_table
 
 
@@ -52,3 +52,15 @@ def run_streaming_payment_totals(spark: SparkSession, tables_dir: str) -> DataFr
     target, progress = _folders(spark, "payment-totals")
     lines.stream_payment_totals(stream_raw_table(spark, tables_dir, "raw_payments"), target, progress)
     return lines.read_payment_totals(spark, target)
+
+
+def run_compact_order_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target, progress = _folders(spark, "order-exports")
+    exports.compact_order_exports(stream_raw_table(spark, tables_dir, "raw_orders"), target, progress)
+    return exports.read_order_exports(spark, target)
+
+
+def run_streaming_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target, progress = _folders(spark, "user-sessions")
+    sessions.stream_user_events(stream_raw_table(spark, tables_dir, "events", schema=sessions.EVENT_SCHEMA), target, progress)
+    return sessions.read_user_sessions(spark, target)

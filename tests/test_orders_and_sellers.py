@@ -14,7 +14,7 @@ from marketstar.operators.sellers import seller_revenue
 from marketstar.sources.raw import RAW_SCHEMAS
 from marketstar.sources.warehouse import lookup_order_lines, write_lines_for_lookup
 from marketstar.streaming.lines import read_category_revenue, stream_category_revenue
-from marketstar.streaming.versions import read_change_log, stream_raw_table
+from marketstar.streaming.versions import read_store, store_writer, stream_raw_table
 
 
 def _order(order_id, customer, delivered, promised="2022-01-10 00:00:00", at=dt.datetime(2022, 6, 1), bought="2022-01-02 10:00:00"):
@@ -56,12 +56,16 @@ def test_revenue_of_all_sellers(spark):
     assert found == {"big": (Decimal("150.00"), Decimal("25.00"), 100), "small": (None, None, 1), None: (Decimal("2.00"), None, 1)}
 
 
-def test_only_a_missing_change_log_is_empty(spark, scratch):
-    schema = StructType(list(RAW_SCHEMAS["raw_payments"].fields))
-    assert read_change_log(spark, str(scratch / "none"), schema).count() == 0
-    spark.createDataFrame([], schema).write.parquet(str(scratch / "log"))
+def test_only_a_missing_store_is_empty(spark, scratch):
+    schema, store = StructType(list(RAW_SCHEMAS["raw_payments"].fields)), str(scratch / "store")
+    assert read_store(spark, store, schema).count() == 0
+    store_writer(store, lambda rows: rows)(spark.createDataFrame([], schema), 0)
+    assert read_store(spark, store, schema).count() == 0
     with pytest.raises(AnalysisException):  # a column that is there twice
-        read_change_log(spark, str(scratch / "log"), schema.add("batch_id", "long")).count()
+        read_store(spark, store, schema.add("batch_id", "long")).count()
+    (scratch / "store/segments/0/0").rename(scratch / "gone")
+    with pytest.raises(AnalysisException):  # a segment that the manifest names
+        read_store(spark, store, schema).count()
 
 
 def test_lines_of_products_or_sellers(spark, scratch):
