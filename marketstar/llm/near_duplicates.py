@@ -6,10 +6,11 @@ shingle for each of a number of hash functions, so that two documents draw alike
 as often as their weighted Jaccard similarity says. Documents that agree in a
 whole band of draws are candidates, and the exact similarity decides.
 
-Groups of copies may be of any size. Within a band, documents are first compared
-with a few leaders and not with each other, and buckets are split before they are.
-Where that leaves a bucket in several groups, documents of different groups are
-compared with each other.
+Groups of copies may be of any size. The task that compares the documents of a
+bucket also holds their shingles and takes their exact similarity. It only hands on
+links between documents that no earlier link connects, fewer than there are
+documents. Large buckets are split, and documents that this leaves in different
+groups are compared across the parts.
 """
 
 from __future__ import annotations
@@ -33,10 +34,10 @@ PICK_BITS = 15
 #: Shingles are counted in so many cells. Those in under a tenth of the documents weigh alike, twice as much as one in
 #: all documents. A steeper weight would part a large group of near copies: what they share is frequent, their edits aren't.
 CELL_BITS, RARE = 18, 0.1
-#: Documents of a bucket that are compared in one piece.
-PIECE = 4000
-#: Share of equal draws from which a pair is verified, and from which a document is compared with no other leader at first.
-MAYBE, ALIKE = 0.6, 0.8
+#: Documents of a bucket that are compared in one piece, and their shingles.
+PIECE, PIECE_SHINGLES = 4000, 4_000_000
+#: Share of equal draws from which a pair is verified.
+MAYBE = 0.6
 _HASH_BITS = 44
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
                     0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
@@ -131,144 +132,125 @@ def _signatures(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Itera
             "id": part.column("id").take(pa.array(text[first])),
             "bag": pa.array(np.add.reduceat(bag, first).view(np.int64)),
             "bag2": pa.array(np.add.reduceat(mix(bag), first).view(np.int64)),
+            "words": pa.array(np.add.reduceat(counts, first)),
             "draws": pa.array([row.tobytes() for row in draws], pa.binary()),
             "bands": pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel().view(np.int64))),
         })
 
 
-def candidate_pairs(ids: np.ndarray, group: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of leaders and rows that are worth verifying, and which rows have led.
-
-    Rows are ordered by group. In each turn the first open row of every group
-    leads, and those that draw like it are closed. Two rows that agree in
-    several bands may follow another leader in some, so each band passes on its
-    own pairs.
-    """
-    led, open_ = np.zeros(len(ids), bool), np.arange(len(ids))
-    one, other = [open_[:0]], [open_[:0]]
-    while len(open_):
-        first = np.flatnonzero(np.diff(group[open_], prepend=-1))
-        led[open_[first]] = True
-        leader = np.repeat(open_[first], np.diff(np.append(first, len(open_))))
-        rest = leader != open_
-        leader, open_ = leader[rest], open_[rest]
-        like = np.empty(len(open_))
-        for i in range(0, len(open_), 20_000):
-            like[i : i + 20_000] = (draws[open_[i : i + 20_000]] == draws[leader[i : i + 20_000]]).mean(axis=1)
-        one.append(leader[like >= MAYBE])
-        other.append(open_[like >= MAYBE])
-        open_ = open_[like < ALIKE]
-    return ids[np.concatenate(one)], ids[np.concatenate(other)], led
-
-
-def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """Rows of one or more whole pieces, the number of each row's piece, and the draws. Pieces follow each other in order, and one may go on in the next batch.
+def _shingle_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text as 32-bit hashes, repeated ones several times."""
+    for part in text_slices(batches, "text"):
+        text, hashes, counts = shingles(part.column("text"))
+        bags = np.repeat((hashes >> np.uint64(_HASH_BITS - 32)).astype(np.uint32), counts)
+        ends = np.cumsum(np.bincount(text, weights=counts, minlength=len(part))).astype(np.int64).tolist()
+        yield pa.RecordBatch.from_arrays(
+            [part.column("id"), pa.array([bags[i:j].tobytes() for i, j in zip([0, *ends], ends)], pa.binary())], ["id", "shingles"])
+
+
+class Piece:
+    """Documents that may be alike, with their draws and weighted shingles."""
+
+    def __init__(self, draws: np.ndarray, bags: list[bytes], weights: np.ndarray):
+        every = np.frombuffer(b"".join(bags), np.uint32)
+        owner = np.repeat(np.arange(len(bags)), [len(bag) // 4 for bag in bags])
+        keys, counts = np.unique((owner.astype(np.uint64) << np.uint64(32)) | every, return_counts=True)
+        values, self.shingle = np.unique(keys & np.uint64(0xFFFFFFFF), return_inverse=True)
+        owner = (keys >> np.uint64(32)).astype(np.int64)
+        self.weight = weights[(values >> np.uint64(32 - CELL_BITS)).astype(np.int64)][self.shingle] * counts.astype(np.float64)
+        self.first = np.searchsorted(owner, np.arange(len(bags) + 1))
+        self.total = np.bincount(owner, weights=self.weight, minlength=len(bags))
+        self.draws, self._own = draws, np.zeros(len(values))
+
+    def similar(self, one: int, others: np.ndarray, threshold: float) -> np.ndarray:
+        """Those of ``others`` whose weighted Jaccard similarity to one document reaches the threshold."""
+        others = others[(self.draws[others] == self.draws[one]).mean(axis=1) >= MAYBE]
+        if not len(others):
+            return others
+        mine = slice(self.first[one], self.first[one + 1])
+        self._own[self.shingle[mine]] = self.weight[mine]
+        sizes = self.first[others + 1] - self.first[others]
+        ends = np.cumsum(sizes)
+        places = np.arange(ends[-1]) + np.repeat(self.first[others] - ends + sizes, sizes)
+        common = np.add.reduceat(np.minimum(self._own[self.shingle[places]], self.weight[places]), ends - sizes)
+        self._own[self.shingle[mine]] = 0
+        return others[common / np.maximum(self.total[one] + self.total[others] - common, 1e-9) >= threshold]
+
+
+def connecting_links(piece: Piece, label: np.ndarray, asks: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Links between similar documents of different groups, each of which joins two groups.
+
+    Every document that asks is compared with all that don't, or with all later
+    ones if every document asks. Documents of a group needn't be compared.
     """
-    def numbered(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-        key = np.stack([rows.column(c).to_numpy() for c in ("band", "piece", "piece2")])
-        draws = np.frombuffer(b"".join(rows.column("draws").to_pylist()), np.uint32).reshape(-1, DRAWS)
-        return rows, np.cumsum(np.concatenate(([0], (key[:, 1:] != key[:, :-1]).any(axis=0)))), draws
+    links, label, everyone = [], label.copy(), asks.all()
+    for one in np.flatnonzero(asks).tolist():
+        others = np.arange(one + 1, len(label)) if everyone else np.flatnonzero(~asks)
+        others = others[label[others] != label[one]]
+        if not len(others):
+            continue
+        found = piece.similar(one, others, threshold)
+        groups, seen = np.unique(label[found], return_index=True)
+        links += [(one, other) for other in found[seen].tolist()]
+        label[np.isin(label, groups)] = label[one]
+    return links
+
+
+def _link_pieces(batches: Iterator[pa.RecordBatch], weights: np.ndarray, threshold: float) -> Iterator[pa.RecordBatch]:
+    """The links of every piece. Rows of a piece follow each other, perhaps into the next batch."""
+    keys = ("band", "piece", "piece2")
+
+    def linked(rows: pa.Table) -> pa.RecordBatch:
+        changed = np.zeros(len(rows), bool)
+        for name in keys:
+            changed |= np.diff(rows.column(name).to_numpy(), prepend=rows.column(name)[0].as_py()) != 0
+        starts = [0, *np.flatnonzero(changed).tolist(), len(rows)]
+        ids, label, asks = (rows.column(name).to_numpy() for name in ("id", "label", "asks"))
+        out = [ids[:0]]
+        for start, end in zip(starts, starts[1:]):
+            part = rows.slice(start, end - start)
+            draws = np.frombuffer(b"".join(part.column("draws").to_pylist()), np.uint32).reshape(-1, DRAWS)
+            piece = Piece(draws, part.column("shingles").to_pylist(), weights)
+            links = connecting_links(piece, label[start:end], asks[start:end], threshold)
+            out.append(ids[start:end][np.array(links, np.int64).ravel()])
+        pairs = np.concatenate(out).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     kept = None
     for batch in batches:
-        rows = pa.Table.from_batches([batch]) if kept is None else pa.concat_tables([kept, pa.Table.from_batches([batch])])
+        rows = pa.Table.from_batches([batch])
+        rows = rows if kept is None else pa.concat_tables([kept, rows])
         if not len(rows):
             continue
         same = np.ones(len(rows), bool)
-        for c in ("band", "piece", "piece2"):
-            values = rows.column(c).to_numpy()
-            same &= values == values[-1]
+        for name in keys:
+            same &= rows.column(name).to_numpy() == rows.column(name)[len(rows) - 1].as_py()
         last = int(np.flatnonzero(~same)[-1]) + 1 if not same.all() else 0
         if last:
-            yield numbered(rows.slice(0, last))
+            yield linked(rows.slice(0, last))
         kept = rows.slice(last)
     if kept is not None and len(kept):
-        yield numbered(kept)
-
-
-def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidates of each piece, and as pairs with themselves the leaders of buckets in several pieces."""
-    for rows, group, draws in _whole_pieces(batches):
-        ids, band = rows.column("id").to_numpy(), rows.column("band").to_numpy()
-        one, other, led = candidate_pairs(ids, group, draws)
-        led &= rows.column("split").to_numpy(zero_copy_only=False)
-        yield pa.RecordBatch.from_pydict({
-            "a": pa.array(np.concatenate((np.minimum(one, other), ids[led]))),
-            "b": pa.array(np.concatenate((np.maximum(one, other), ids[led]))),
-            "band": pa.array(np.concatenate((np.zeros(len(one), np.int64), band[led]))),
-        })
-
-
-def _compare_groups(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.RecordBatch]:
-    """Candidates of different groups in each piece, of which one asks and the other doesn't: all, or the nearest of each that asks."""
-    for rows, piece, draws in _whole_pieces(batches):
-        ids, label = rows.column("id").to_numpy(), rows.column("label").to_numpy()
-        asks = rows.column("asks").to_numpy(zero_copy_only=False)
-        first = np.flatnonzero(np.diff(piece, prepend=-1))
-        one, other, size = [ids[:0]], [ids[:0]], 0
-        for start, end in zip(first, np.append(first[1:], len(ids))):
-            asking, asked = start + np.flatnonzero(asks[start:end]), start + np.flatnonzero(~asks[start:end])
-            step = max(1, 500_000 // max(1, len(asked)))
-            for i in range(0, len(asking) if len(asked) else 0, step):
-                part = asking[i : i + step]
-                like = np.zeros((len(part), len(asked)), np.uint8)
-                for d in range(DRAWS):
-                    like += draws[part, d][:, None] == draws[asked, d]
-                like[label[part][:, None] == label[asked]] = 0
-                if nearest:
-                    like[np.arange(len(asked)) != like.argmax(axis=1)[:, None]] = 0
-                x, y = np.nonzero(like >= MAYBE * DRAWS)
-                one.append(ids[part[x]])
-                other.append(ids[asked[y]])
-                size += len(x)
-                if size > 500_000:
-                    yield _pairs(one, other)
-                    one, other, size = [ids[:0]], [ids[:0]], 0
-        yield _pairs(one, other)
-
-
-def _pairs(one: list[np.ndarray], other: list[np.ndarray]) -> pa.RecordBatch:
-    a, b = np.concatenate(one), np.concatenate(other)
-    return pa.RecordBatch.from_pydict({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b))})
-
-
-def _similarities(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Exact weighted Jaccard similarity of the two texts in each row."""
-    for half in text_slices(batches, "text_a"):
-        for part in text_slices(iter([half]), "text_b"):
-            keys, weight, sums = [], [], []
-            for name in ("text_a", "text_b"):
-                text, hashes, counts = shingles(part.column(name))
-                keys.append((text.astype(np.uint64) << np.uint64(_HASH_BITS)) | hashes)
-                weight.append(weights[_cells(hashes)] * counts.astype(np.float64))
-                sums.append(np.bincount(text, weights=weight[-1], minlength=len(part)))
-            both, one, other = np.intersect1d(*keys, assume_unique=True, return_indices=True)
-            common = np.bincount((both >> np.uint64(_HASH_BITS)).astype(np.int64),
-                                 weights=np.minimum(weight[0][one], weight[1][other]), minlength=len(part))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("a"), part.column("b"), pa.array(common / np.maximum(sums[0] + sums[1] - common, 1e-9))],
-                ["a", "b", "similarity"])
+        yield linked(kept)
 
 
 def _groups_apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Rows of buckets that hold several groups, in pieces where any two of different groups meet.
 
-    All but those of a bucket's largest group ask, and all are asked.
+    All but those of a bucket's largest group ask. All are asked.
     """
-    rows = shared.select("id", "band").join(groups, F.col("id") == F.col("node"), "left").select(
-        "id", "band", F.coalesce("component", "id").alias("label"))
+    rows = shared.join(groups, F.col("id") == F.col("node"), "left").select(
+        "id", "band", "pieces", F.coalesce("component", "id").alias("label"))
     sizes = rows.groupBy("band", "label").agg(F.count("*").alias("times")).groupBy("band").agg(
         F.sum("times").alias("size"), F.max(F.struct("times", "label")).alias("largest")).where("size > largest.times")
-    rows = rows.join(sizes, "band").withColumn("asking", F.ceil((F.col("size") - F.col("largest.times")) / PIECE)).withColumn(
-        "asked", F.ceil(F.col("size") / PIECE))
+    rows = rows.join(sizes, "band").withColumn("asking", F.ceil(F.col("pieces") * (1 - F.col("largest.times") / F.col("size"))))
 
     def dealt(rows: DataFrame, own: str, own_pieces: str, other: str, other_pieces: str, asks: bool) -> DataFrame:
         return rows.withColumn(own, F.pmod(F.xxhash64("id"), F.col(own_pieces))).withColumn(
             other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_pieces) - 1))).select(
             "id", "band", "label", "piece", "piece2", F.lit(asks).alias("asks"))
 
-    return dealt(rows.where("label <> largest.label"), "piece", "asking", "piece2", "asked", True).unionByName(
-        dealt(rows, "piece2", "asked", "piece", "asking", False))
+    return dealt(rows.where("label <> largest.label"), "piece", "asking", "piece2", "pieces", True).unionByName(
+        dealt(rows, "piece2", "pieces", "piece", "asking", False))
 
 
 def near_duplicate_groups(
@@ -291,63 +273,34 @@ def near_duplicate_groups(
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     weights = shingle_weights(texts)
     signed = kept(texts.where("id IS NOT NULL").mapInArrow(
-        lambda batches: _signatures(batches, weights), "id long, bag long, bag2 long, draws binary, bands array<long>"), "signatures")
+        lambda batches: _signatures(batches, weights), "id long, bag long, bag2 long, words long, draws binary, bands array<long>"), "signatures")
 
     # Documents with the same shingles are one from here on.
     bags = signed.groupBy("bag", "bag2").agg(F.min("id").alias("first"), F.count("*").alias("times"))
     copies = kept(signed.select("id", "bag", "bag2").join(bags.where("times > 1"), ["bag", "bag2"]).where("id <> first").select(
         "id", "first"), "copies")
-    banded = signed.join(copies, "id", "left_anti").select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    shared = kept(banded.join(shared, "band"), "buckets")
-    draws = signed.select("id", "draws")
-
-    def in_pieces(rows: DataFrame) -> DataFrame:
-        return rows.join(draws, "id").repartition("band", "piece", "piece2").sortWithinPartitions("band", "piece", "piece2", "id")
-
-    def compared(rows: DataFrame, name: str) -> DataFrame:
-        return kept(in_pieces(rows).select("id", "band", "piece", "piece2", "split", "draws").mapInArrow(
-            _compare_pieces, "a long, b long, band long"), name)
-
-    # First within pieces of each bucket, then the leaders of buckets that had several pieces, each two pieces together.
-    pieces = F.ceil(F.col("size") / PIECE)
-    first = compared(shared.select(
-        "*", F.pmod(F.xxhash64("id"), pieces).alias("piece"), F.lit(0).cast("long").alias("piece2"),
-        (pieces > 1).alias("split")), "compared")
-    leaders = first.where("a = b").select(F.col("a").alias("id"), "band").join(
-        shared.where(F.col("size") > PIECE).select("band").distinct(), "band", "left_semi")
-    leaders = leaders.join(leaders.groupBy("band").agg(F.ceil(F.count("*") / PIECE).alias("pieces")), "band")
-    piece = F.pmod(F.xxhash64("id", F.lit(1)), F.col("pieces"))
-    leaders = leaders.withColumn("own", piece).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
-    second = compared(leaders.select(
-        "id", "band", F.lit(False).alias("split"), F.least("own", "other").alias("piece"),
-        F.greatest("own", "other").alias("piece2")), "leaders")
-    pairs = kept(first.unionByName(second).where("a < b").select("a", "b").distinct(), "pairs")
-
-    # Two documents of a bucket have met. Of larger ones, any may be compared again.
-    involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(shared.where("size > 2").select("id")).distinct()
-    involved = kept(texts.join(involved.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts")
-
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        both = pairs.join(involved.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
-            involved.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
-        similar = both.mapInArrow(lambda batches: _similarities(batches, weights), "a long, b long, similarity double")
-        return kept(similar.where(F.col("similarity") >= threshold).select("a", "b"), name)
-
-    links = linked(pairs, "links")
+    banded = signed.join(copies, "id", "left_anti").select("id", "words", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("size"), F.sum("words").alias("words")).where("size > 1")
+    pieces = F.greatest(F.ceil(F.col("size") / PIECE), F.ceil(F.col("words") / PIECE_SHINGLES))
+    shared = kept(banded.select("id", "band").join(shared.select("band", pieces.alias("pieces")), "band"), "buckets")
+
+    involved = texts.join(shared.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"])
+    bagged = kept(involved.mapInArrow(_shingle_bags, "id long, shingles binary").join(signed.select("id", "draws"), "id"), "shingles")
+
+    def linked(rows: DataFrame, name: str) -> DataFrame:
+        """Links within the pieces that ``rows`` name as (id, band, piece, piece2, label, asks)."""
+        whole = rows.join(bagged, "id").repartition("band", "piece", "piece2").sortWithinPartitions("band", "piece", "piece2", "id")
+        columns = ("id", "band", "piece", "piece2", "label", "asks", "draws", "shingles")
+        return kept(whole.select(*columns).mapInArrow(lambda batches: _link_pieces(batches, weights, threshold), "a long, b long"), name)
+
+    links = linked(shared.select(
+        "id", "band", F.pmod(F.xxhash64("id"), "pieces").alias("piece"), F.lit(0).cast("long").alias("piece2"),
+        F.col("id").alias("label"), F.lit(True).alias("asks")), "links")
     groups = connected_components(links)
-    # The nearest first: what they link needs no more comparing.
-    for turn, nearest in (("nearest", True), ("rest", False)):
-        apart = in_pieces(_groups_apart(shared.where("size > 2"), groups)).select("id", "band", "piece", "piece2", "label", "asks", "draws")
-        fresh = apart.mapInArrow(lambda batches, nearest=nearest: _compare_groups(batches, nearest), "a long, b long").distinct()
-        fresh = kept(fresh.join(pairs, ["a", "b"], "left_anti"), f"pairs-{turn}")
-        if fresh.isEmpty():
-            continue
-        found = linked(fresh, f"links-{turn}")
-        pairs = pairs.unionByName(fresh)
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = connected_components(links)
+    split = shared.where("pieces > 1")
+    if not split.isEmpty():
+        links = links.unionByName(linked(_groups_apart(split, groups), "links-apart"))
+        groups = connected_components(links)
 
     copies = copies.join(groups, copies["first"] == groups["node"], "left").select("id", F.coalesce("component", "first").alias("group_id"))
     grouped = groups.select(F.col("node").alias("id"), F.col("component").alias("group_id")).unionByName(copies)

@@ -89,6 +89,26 @@ def test_documents_that_follow_a_leader_that_is_not_near_are_compared(documents,
     assert found == {i: i - (i % 3 == 2) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("piece", [4000, 40])
+def test_a_family_of_less_similar_documents_hands_on_few_links(documents, monkeypatch, piece):
+    from marketstar.llm import near_duplicates
+
+    monkeypatch.setattr(near_duplicates, "PIECE", piece)
+    written, components = [], near_duplicates.connected_components
+    monkeypatch.setattr(near_duplicates, "connected_components", lambda links: written.append(links.count()) or components(links))
+    rng = random.Random(12)
+    base, texts = _words(rng, 200), []
+    for _ in range(300):  # any two are about 0.7 similar
+        copy = list(base)
+        for place in rng.sample(range(5, 195), 4):
+            copy[place] = "edited" + _words(rng, 1)[0]
+        texts.append(" ".join(copy))
+    found = {r["doc_id"]: r["group_id"] for r in near_duplicate_groups(documents(texts)).collect()}
+    expected = _brute_force(texts)
+    assert sum(found[i] != expected[i] for i in range(len(texts))) <= 3
+    assert max(written) <= near_duplicates.BANDS * len(texts)
+
+
 def test_odd_rows(documents, spark):
     texts = ["", None, " \n", "one", "one", "One two", "x " * 50000, "x " * 50001]
     found = near_duplicate_groups(documents(texts).withColumnRenamed("n_chars", "group_id")).collect()
