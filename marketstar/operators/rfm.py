@@ -51,21 +51,28 @@ def rfm_base(fact_orders: DataFrame) -> DataFrame:
         "customer_id", "recency_days", "frequency", money(F.col("monetary")).alias("monetary_total"))
 
 
-def _score(df: DataFrame, order, score_col: str, partitions: int | None) -> DataFrame:
-    ranked = global_rank(df, order, rank_col="_rank", count_col="_total", partitions=partitions)
-    tile = tile_of_rank("_rank", "_total", SCORE_TILES)
-    return ranked.withColumn(score_col, (F.lit(SCORE_TILES + 1) - tile).cast("int")).drop("_rank", "_total")
-
-
 def rfm_scores_exact(fact_orders: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Scores with the exact monetary sum kept for later aggregation."""
-    by_id = F.col("customer_id").asc_nulls_last()
+    """Scores with the exact monetary sum kept for later aggregation.
+
+    One global order serves all three scores: each customer takes part once per
+    measure, and the measures follow each other in it.
+    """
     base = _rfm_exact(fact_orders)
-    scored = _score(base, [F.col("recency_days").asc_nulls_last(), by_id], "r_score", partitions)
-    scored = _score(scored, [F.col("frequency").desc(), by_id], "f_score", partitions)
-    scored = _score(scored, [F.col("monetary").desc_nulls_last(), by_id], "m_score", partitions)
-    return scored.select("customer_id", "recency_days", "frequency", "monetary",
-                         "r_score", "f_score", "m_score")
+    exact = lambda column: column.cast("decimal(38,2)").alias("value")
+    measures = {"recency_days": F.col("recency_days"), "frequency": -F.col("frequency"), "monetary": -F.col("monetary")}
+    entries = base.select("customer_id", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("measure"), exact(value)) for i, value in enumerate(measures.values())])))
+    order = [F.col("measure"), F.col("value").asc_nulls_last(), F.col("customer_id").asc_nulls_last()]
+    ranked = global_rank(entries, order, rank_col="rank", count_col="entries", partitions=partitions)
+    customers = ranked.withColumn("customers", F.expr(f"entries div {len(measures)}")).withColumn(
+        "rank", F.col("rank") - F.col("measure") * F.col("customers"))
+    scored = customers.withColumn("score", (F.lit(SCORE_TILES + 1) - tile_of_rank("rank", "customers", SCORE_TILES)).cast("int"))
+    of = lambda i, name: F.max(F.when(F.col("measure") == i, F.col(name)))
+    kinds = {f.name: f.dataType for f in base.schema.fields}
+    return scored.groupBy("customer_id").agg(
+        of(0, "value").cast(kinds["recency_days"]).alias("recency_days"), (-of(1, "value")).cast(kinds["frequency"]).alias("frequency"),
+        (-of(2, "value")).cast(kinds["monetary"]).alias("monetary"),
+        of(0, "score").alias("r_score"), of(1, "score").alias("f_score"), of(2, "score").alias("m_score"))
 
 
 def rfm_scores(fact_orders: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -178,3 +178,20 @@ def test_csv_keeps_every_character_of_the_odd_tables(spark, data_dir, scratch):
     write_star_csv(odd, str(scratch))
     for name, table in read_star_csv(spark, str(scratch)).tables().items():
         assert multiset(table) == multiset(odd.tables()[name]), name
+
+
+def test_csv_without_line_breaks_is_read_by_several_tasks(spark, scratch):
+    orders = spark.range(20_000).selectExpr("concat('o', id) order_id", "'c' customer_id", "'x, \"y\"' order_status", "timestamp_ntz'2021-01-01 00:00:00' order_purchase_timestamp",
+                                            "'2021-01' order_month", "1.50 payment_value", "3 delivery_time_days").coalesce(1)
+    star = awkward_star(spark)
+    write_star_csv(Star(star.dim_customers, star.dim_products, orders, star.fact_order_items), str(scratch))
+    whole, before = read_star_csv(spark, str(scratch)), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+        parted = read_star_csv(spark, str(scratch), multi_line=False)
+        assert parted.fact_orders.rdd.getNumPartitions() > 1 == whole.fact_orders.rdd.getNumPartitions()
+        assert multiset(parted.fact_orders) == multiset(whole.fact_orders)
+        with pytest.raises(Exception, match="MALFORMED|parsing"):  # a made-up city name holds a line break
+            parted.dim_customers.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
