@@ -67,31 +67,31 @@ TEXTS = {
 #: Digests of longer licence texts in canonical form; those that end with an appendix also without it.
 DIGESTS = {
     "Apache-2.0": [
-        "b66d21a9f9274712ea9a8b706175688238226d03a19102fdbd61e1a92b1832a1",
-        "ceb71884c38bccba5d6021b67e584ba0a735e0b9b711b026ca36890f2fb2262e",
-        "cfccb6d48b42ebd5fde4117b3d3d83c8946958d2cad30d4da7209354e5a5cfdf",
+        "fde525ef9735eb80e11aac09c3464a4d6a1d42f325858ed71708bb0472bb9b65",
+        "b7901703ca7de49fb934ca388db46676217c8b5502d35203ff525c15b226b8e1",
+        "7b0bb1d8dbcbea1c802d3a288b3fd4d1c82b219c4c4282bea036884ebf036aea",
     ],
     "GPL-2.0": [
-        "03467cb4294d79093ef0b201d65bf423a83da9f3063d4b1e1d4363abebc71bfd",
-        "38d36e74a5712c9ad978f6b1749cb87db6262ee8017ba73d07889e671657975d",
-        "3a12286708745075f861f6e719ce10af04922dfb39a994b652d91c9c0cc671fd",
+        "4767c85efb312bbe244abef9b752be38b44e810f05ed9bfae182caf068d13fd3",
+        "a268f9c0a6d81f308a4286dac3b04b899da32e1ba02acf6eb78972ce623846e1",
+        "8fa94d3d812775805528fff117ea835ed908322b039e129b957550c1e107d3e2",
     ],
     "GPL-3.0": [
-        "ab846b564a7b7d94f6acecdf8b5bdf75e5b7170ea2d7794e37c6c42e94e5ecb4",
-        "04e0548963d30ee0cfdb15e6ec400a7873699ecd192b51347a68c31851b7348a",
-        "2c89c0d2037b72b9b973001f09cc807d22b4c1bf6228594c76f2f092340f3c16",
+        "c50bb15c5f5e96b27d60ee792a7db1637c2e416eb98869999aab5af68506cd64",
+        "ce818a0d5cb7a9a9261f63641713dbb4ca4750284738a6c3f546d86d81a541d2",
+        "4868f466a3292b095d887ce2ca00548d3969efb48c33f6aced9a20c59f578c19",
     ],
     "LGPL-3.0": [
-        "ffb08c30035f8ab241922f51a6ca6ced4e75fdecfc0cf843225c06179c3a3530",
+        "13980739d6423be0921994d8ce3ce547437735b0e6733161f70b19c962f194b7",
     ],
     "MPL-2.0": [
-        "7f7d1ec5b1ca064fbf263cf84e3719d2828e0edd8eb9851fa242e6aafb0d86d4",
+        "c0f855aacb6ac1c86bcdd1334db61014d14898798ae14888fea5446cbb9d32e3",
     ],
     "CC0-1.0": [
         "96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f",
     ],
     "CC-BY-SA-4.0": [
-        "dea3e5a809d9e917d972380887d49a47b40459e4b56282cb80c32158f90b0148",
+        "6fd32d7fe30fa66c101714769c97e3e375bdf90cc19532508e2dfb4d98a92a9d",
     ],
 }
 

@@ -16,8 +16,10 @@ from marketstar.llm.licence_texts import DIGESTS, HEADERS, NAMES, OPENINGS, RESE
 #: Spellings of the same word, in canonical form.
 EQUIVALENT = {"licence": "license", "sub license": "sublicense", "non infringement": "noninfringement",
               "authorisation": "authorization", "organisation": "organization"}
-#: Lines that licence texts carry or leave out: titles, copyright lines and what often follows them.
-_LOOSE_LINE = r"^(copyright .*|c (19|20)\d\d .*|all rights reserved|(the )?[a-z0-9 ]{1,40} license( [a-z0-9 ]{1,20})?|)$"
+#: Lines that differ between copies of a licence: who holds the copyright since when. A sentence may also break before "copyright".
+_HOLDER = r"^((portions )?copyright (.* )?(c|(19|20)\d\d)( .*)?|c (19|20)\d\d .*|)$"
+#: Lines that may stand above a licence's first sentence: titles, versions, addresses and reservations.
+_ABOVE = r"^((the )?[a-z0-9 ]{1,40} license( .{0,80})?|version [0-9 ]+.{0,30}|https? .*|copyright .*|all rights reserved)$"
 
 
 def canonical_lines(text: Column) -> Column:
@@ -29,8 +31,10 @@ def canonical_lines(text: Column) -> Column:
 
 
 def whole_digest(lines: Column) -> Column:
-    """Digest of all that canonical lines say, but for the loose ones."""
-    return F.sha2(F.array_join(F.filter(lines, lambda line: ~line.rlike(_LOOSE_LINE)), " "), 256)
+    """Digest of all that canonical lines say from the first sentence on, wherever they break."""
+    said = F.filter(lines, lambda line: ~line.rlike(_HOLDER))
+    begin = F.array_position(F.transform(said, lambda line: line.rlike(_ABOVE)), F.lit(False))
+    return F.sha2(F.array_join(F.when(begin > 0, F.slice(said, begin.cast("int"), F.size(said))).otherwise(F.array().cast("array<string>")), " "), 256)
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
