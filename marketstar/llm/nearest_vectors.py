@@ -28,11 +28,16 @@ _MET = math.erf(HALF_WIDTH / math.sqrt(2))
 THRESHOLD = math.floor(LINES * (_MET - 1.64 * math.sqrt(_MET * (1 - _MET) / LINES)))
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors brought near length 1 by powers of two, which changes no digit and keeps squares from vanishing."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
+
+
 class CollisionIndex:
     """Sorted projections of a block of vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+        self.ids, self.vectors = ids, vectors = ids, scaled(vectors)
         self.norms = np.sqrt((vectors * vectors).sum(axis=1))
         self.lines = np.random.default_rng(11).standard_normal((vectors.shape[1], LINES))
         values = (vectors / self.norms[:, None]) @ self.lines
@@ -47,6 +52,7 @@ class CollisionIndex:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query, positions and cosines of the nearest vectors other than its own."""
+        queries = scaled(queries)
         norms = np.sqrt((queries * queries).sum(axis=1))
         at = (queries / norms[:, None]) @ self.lines
         met = np.zeros((len(queries), len(self.ids)), np.int64)
@@ -90,13 +96,14 @@ def nearest_vectors(
     Both tables hold ids and vectors. The score is the cosine in double
     precision; ties go to the smaller id. A query's own id is no candidate. Rows
     whose vector is null, zero, or holds null or non-finite numbers take no
-    part, and vectors of different lengths are never compared. Blocks of
+    part, and vectors of different lengths are never compared. Of rows that share
+    an id, the one with the least vector counts in either table. Blocks of
     queries meet blocks of vectors, so no task holds either table whole.
     """
     def chosen(df: DataFrame) -> DataFrame:
         vector = F.col(vector_column).cast("array<double>")
         return df.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector")).where(
-            _valid(F.col("vector")) & F.col("id").isNotNull())
+            _valid(F.col("vector")) & F.col("id").isNotNull()).groupBy("id").agg(F.min("vector").alias("vector"))
 
     vectors, queries = chosen(vectors), chosen(queries)
     blocks = max(1, round(vectors.count() / BLOCK_VECTORS))

@@ -60,8 +60,8 @@ def test_odd_texts(spark, model):
 
 
 def test_parts_of_a_page(spark):
-    page = '<!DOCTYPE html><html class="x" lang="de-AT"><script>var x="<p>no</p>"</script><p>Guten&nbsp;Tag</p><!-- no --></html>'
+    page = '<!DOCTYPE html><html class="x" lang="de-AT"><script>var x="<p>no</p>"</script><p>Guten&nbsp;Tag, Ren&eacute; &#8211; &lt;b&gt;</p><!-- no --></html>'
     rows = page_parts(spark.createDataFrame([(1, "https://user@www.Example.org:80/a?b", page), (2, None, None)],
                                             "page_id long, url string, html string")).orderBy("page_id").collect()
-    assert (rows[0]["declared"], rows[0]["host"], rows[0]["text"].split()) == ("de", "www.Example.org", ["Guten&nbsp;Tag"])
+    assert (rows[0]["declared"], rows[0]["host"], rows[0]["text"].split()) == ("de", "www.Example.org", ["Guten", "Tag,", "René", "–", "<b>"])
     assert rows[1]["declared"] is rows[1]["host"] is rows[1]["text"] is None

@@ -41,3 +41,10 @@ def test_odd_vectors_take_no_part(spark):
     assert [(r[0], r[1], r[2], round(r[3], 6)) for r in found] == [
         (0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 50, 0.0), (50, 1, 0, 0.0), (50, 2, 1, 0.0), (50, 3, 2, 0.0)]
     assert nv.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_tiny_and_huge_vectors_and_repeated_ids(spark):
+    rows = [(0, [1e-200, 0.0]), (1, [3e-320, 3e-320]), (2, [1e300, 1e299]), (3, [0.0, 1.0]), (3, [0.0, 1.0]), (3, [1.0, 9.0]), (0, [1e-200, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nv.nearest_vectors(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r["vec_id"], round(r["score"], 4)) for r in found] == [(2, 0.995), (1, 0.7071), (3, 0.0)]
