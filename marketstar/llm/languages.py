@@ -183,15 +183,15 @@ def identify_languages(
         known.alias("accepted"))
 
 
-@F.pandas_udf("string")
 def _without_entities(texts: pd.Series) -> pd.Series:
     return texts.map(unescape, na_action="ignore")
 
 
 def page_parts(pages: DataFrame) -> DataFrame:
     """Visible text, declared language and host of web pages, from their columns ``url`` and ``html``, with ``page_id``."""
+    decoded = F.pandas_udf(_without_entities, "string")
     hidden = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
     return pages.select(
-        "page_id", _without_entities(F.regexp_replace("html", hidden, " ")).alias("text"),
+        "page_id", decoded(F.regexp_replace("html", hidden, " ")).alias("text"),
         F.nullif(F.regexp_extract("html", r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z]+)""", 1), F.lit("")).alias("declared"),
         F.nullif(F.regexp_extract("url", r"^[a-zA-Z]+://(?:[^/@]*@)?([^/:?#]+)", 1), F.lit("")).alias("host"))
