@@ -1,10 +1,11 @@
-"""Remove passages that several documents share, by runs of lines.
-
-From every line on, and up to every line, the shortest run of lines with enough
-words is a chunk. So chunks depend on nothing but their own lines, and those of a
-shared passage cover it from its first line to its last, whatever stands around it
-and however short its lines are. Chunks that occur more than once are compared byte
-by byte, and all but the first are removed.
+"""Remove passages that several documents share, by content-defined chunks of lines.
+
+A rolling hash over the hashes of lines covers, from each line on, as many lines as
+hold enough words. Wherever it is least among its neighbours, a chunk begins. The
+choice depends on the lines near it only, so a shared passage has chunks in common
+wherever it stands. Chunks that occur more than once grow over the equal lines
+beside them, which covers a passage from its first line to its last. Runs of lines
+that occur more than once are compared byte by byte, and all but the first are removed.
 """
 
 from __future__ import annotations
@@ -20,12 +21,31 @@ from pyspark.sql import types as T
 from marketstar.llm.texts import SPACES, flat_utf8, run_hashes, span_hashes, spans, text_slices
 from marketstar.runtime import scratch_folder
 
-#: Words that a chunk must have.
+#: Words that a chunk must have. A shared run of lines with twice as many always has a chunk in common.
 MIN_WORDS = 20
+_RUN = pa.struct([("line", pa.int32()), ("lines", pa.int32()), ("hash", pa.int64())])
+
+
+def _chosen(rolling: np.ndarray, words: np.ndarray, reach: int) -> np.ndarray:
+    """Places whose hash is the least of those that begin within ``reach`` words from some place on."""
+    least, place = rolling.copy(), np.arange(len(rolling))
+    for step in range(1, min(reach, len(rolling))):  # every place has at least one word
+        near = np.flatnonzero(words[step:] - words[:-step] < reach)
+        if not len(near):
+            break
+        near = near[rolling[near + step] < least[near]]
+        least[near] = rolling[near + step]
+        place[near] = near + step
+    return np.unique(place)
 
 
 def find_chunks(raw: np.ndarray, bounds: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, ...]:
-    """Text, first line, number of lines and hash of every chunk. A line of enough words is a chunk by itself."""
+    """The chunks of all texts, each with the runs of lines that it may grow to.
+
+    Returns each chunk's text and first run, and each run's first line, number of
+    lines and hash. A chunk's first run is the chunk itself. A line of enough words
+    is always a chunk by itself.
+    """
     breaks = np.flatnonzero(raw == 10)
     starts = np.sort(np.concatenate((bounds[:-1], breaks + 1)))
     ends = np.sort(np.concatenate((breaks, bounds[1:])))
@@ -33,23 +53,41 @@ def find_chunks(raw: np.ndarray, bounds: np.ndarray, min_words: int = MIN_WORDS)
     opens = np.flatnonzero(np.diff(text, prepend=-1))
     closes = np.append(opens[1:], len(text))
     words = np.searchsorted(spans(~SPACES[raw], bounds)[0], np.append(starts, len(raw)))  # before each line
+    lines = span_hashes(raw, starts, ends)
 
     filled = np.flatnonzero(np.diff(words))
-    onward = np.searchsorted(words, words[filled] + min_words)
-    back = np.searchsorted(words, words[filled + 1] - min_words, "right") - 1
-    fits, reaches = onward <= closes[text[filled]], back >= opens[text[filled]]
-    first = np.concatenate((filled[fits], back[reaches]))
-    end = np.concatenate((onward[fits], filled[reaches] + 1))
-    first, end = np.divmod(np.unique(first * (len(text) + 1) + end), len(text) + 1)
-    return text[first], first - opens[text[first]], end - first, run_hashes(span_hashes(raw, starts, ends), first, end)
+    before = words[filled]
+    close = np.searchsorted(words, before + min_words)
+    whole = np.flatnonzero(close <= closes[text[filled]])
+    apart = before[whole] + text[filled[whole]] * min_words  # so that no text reaches into the next
+    at = whole[_chosen(run_hashes(lines, filled[whole], close[whole]), apart, min_words)]
+    close, owner = close[at], text[filled[at]]
+
+    # Back to lines that begin less than a chunk before, and on to those less than two behind, up to the next long line.
+    back = at - np.maximum(np.searchsorted(before, before[at] - min_words, "right"), np.searchsorted(filled, opens[owner]))
+    behind = np.searchsorted(filled, close)
+    long = np.append(np.flatnonzero(words[filled + 1] - before >= min_words), len(filled))
+    until = np.minimum(np.searchsorted(before, words[close] + 2 * min_words), np.searchsorted(filled, closes[owner]))
+    on = np.maximum(np.minimum(until, long[np.searchsorted(long[:-1], behind)]) - behind, 0)
+
+    first = np.concatenate(([0], np.cumsum(1 + back + on)))
+    chunk = np.repeat(np.arange(len(at)), np.diff(first))
+    step = np.arange(first[-1]) - first[chunk]
+    earlier = np.where(step <= back[chunk], step, 0)
+    later = step - back[chunk]
+    begin = filled[at[chunk] - earlier]
+    end = np.where(later > 0, filled[np.minimum(behind[chunk] + later, len(filled)) - 1] + 1, close[chunk])
+    return owner, first, begin - opens[owner[chunk]], end - begin, run_hashes(lines, begin, end)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "text"):
-        text, line, lines, hashes = find_chunks(*flat_utf8(part.column("text")), min_words)
+        text, first, line, lines, hashes = find_chunks(*flat_utf8(part.column("text")), min_words)
+        runs = pa.StructArray.from_arrays(
+            [pa.array(line, pa.int32()), pa.array(lines, pa.int32()), pa.array(hashes.view(np.int64))], fields=list(_RUN))
         yield pa.RecordBatch.from_pydict({
-            "id": part.column("id").take(pa.array(text)), "line": pa.array(line, pa.int32()),
-            "lines": pa.array(lines, pa.int32()), "hash": pa.array(hashes.view(np.int64))})
+            "id": part.column("id").take(pa.array(text)), "chunk": pa.array(hashes[first[:-1]].view(np.int64)),
+            "runs": pa.ListArray.from_arrays(pa.array(first, pa.int32()), runs)})
 
 
 def _chunk_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,25 +126,29 @@ def remove_repeated_chunks(
     """All documents with their columns, their texts without repeated passages, and the number of lines removed.
 
     The first occurrence stays: that of the smallest id, then the earliest line.
-    A copy of a whole document thus loses every passage of ``min_words`` words
-    or more. Shorter lines go only as part of such a passage. Where a passage
-    overlaps its own first occurrence, the lines of that stay. Null texts stay
-    null, and empty texts and rows with a null id stay as they are. Rows that
-    share an id are treated alike. A column of the input that is called like
-    ``removed_column`` is replaced.
+    Every shared run of whole lines with twice ``min_words`` words is found, and
+    many with ``min_words``. Shorter runs stay. Where a passage overlaps its own
+    first occurrence, the lines of that stay. Null texts stay null, and empty
+    texts and rows with a null id stay as they are. Rows that share an id are
+    treated alike. A column of the input that is called like ``removed_column``
+    is replaced.
     """
     spark = documents.sparkSession
     folder = scratch_folder(spark, "line-chunks")
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
     kind = texts.schema["id"].dataType.simpleString()
-    texts.mapInArrow(lambda batches: _chunks(batches, min_words), f"id {kind}, line int, lines int, hash long").write.parquet(
-        f"{folder}/chunks")
+    texts.mapInArrow(
+        lambda batches: _chunks(batches, min_words), f"id {kind}, chunk long, runs array<struct<line int, lines int, hash long>>"
+    ).write.parquet(f"{folder}/chunks")
     chunks = spark.read.parquet(f"{folder}/chunks")
-    repeated = chunks.groupBy("hash").agg(
-        F.count("*").alias("times"), F.min(F.struct("id", "line")).alias("first")).where("times > 1").drop("times")
+    shared = chunks.groupBy("chunk").agg(F.count("*").alias("times")).where("times > 1").select("chunk")
+    chunks.join(shared, "chunk").select("id", F.inline("runs")).write.parquet(f"{folder}/runs")
+    runs = spark.read.parquet(f"{folder}/runs")
+    place = F.struct("id", "line")
+    repeated = runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
     # Lines at the start of a chunk that its first occurrence holds too; that one is kept whole.
     kept = F.when(F.col("id") == F.col("first.id"), F.greatest(F.lit(0), F.col("first.line") + F.col("lines") - F.col("line"))).otherwise(0)
-    chunks.join(repeated, "hash").groupBy("id").agg(
+    runs.join(repeated, "hash").groupBy("id").agg(
         F.collect_set(F.struct("line", "lines", "hash", kept.alias("kept"))).alias("chunks")
     ).write.parquet(f"{folder}/repeated")
     repeated = spark.read.parquet(f"{folder}/repeated")

@@ -57,3 +57,35 @@ def test_short_repeated_lines_and_odd_rows_stay(documents, spark):
 def test_a_repeated_paragraph_in_one_document_goes_too(documents):
     long = _lines(4, 1, 30)[0]
     assert remove_repeated_chunks(documents([f"{long}\nmiddle\n{long}"])).first()["text"] == f"{long}\nmiddle"
+
+
+def _repeats(texts, min_words):
+    """Lines, as (text, line), of runs with so many words that an earlier place holds as well."""
+    runs = {}
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        for first in range(len(lines)):
+            for end in range(first + 1, len(lines) + 1):
+                if sum(len(line.split()) for line in lines[first:end]) >= min_words:
+                    runs.setdefault(tuple(lines[first:end]), []).append((i, first))
+    return {(i, line) for run, places in runs.items() for i, first in places[1:] for line in range(first, first + len(run))}
+
+
+@pytest.mark.parametrize("widest", [3, 12, 30])
+def test_removed_lines_lie_between_the_repeats_of_40_and_of_20_words(documents, widest):
+    rng = random.Random(widest)
+    lines = [f"{i} " + "w " * rng.randint(0, widest - 1) for i in range(150)]
+    texts = []
+    for _ in range(60):
+        parts = []
+        for _ in range(rng.randint(1, 4)):
+            start = rng.randrange(len(lines))
+            parts += lines[start : start + rng.randint(1, 25)]
+        texts.append("\n".join(f"{line}#{len(texts)}" if rng.random() < 0.05 else line for line in parts))
+    found = {r["doc_id"]: r["text"].split("\n") for r in remove_repeated_chunks(documents(texts)).collect()}
+    must, may = _repeats(texts, 40), _repeats(texts, 20)
+    assert must
+    for i, text in enumerate(texts):
+        before, left = text.split("\n"), iter(found[i])
+        assert all(line in left for j, line in enumerate(before) if (i, j) not in may)  # in order
+        assert len(found[i]) <= max(1, sum((i, j) not in must for j in range(len(before))))
