@@ -1,8 +1,9 @@
-"""Order history, baskets, reconciliation, persons and subtotals stated a second time as plain SQL (DuckDB dialect)."""
+"""Order history, baskets, reconciliation, persons, places, upkeep and subtotals stated a second time as plain SQL (DuckDB dialect)."""
 
 from __future__ import annotations
 
-from marketstar.operators.cleaning_sql import with_star
+from marketstar.operators.cleaning_sql import star_ctes, with_star
+from marketstar.operators.reports_sql import MONTHLY_REVENUE_SQL
 
 ORDER_EXPORTS_SQL = "SELECT DISTINCT * FROM raw_orders"
 
@@ -73,3 +74,29 @@ counts AS (
   UNION ALL SELECT 'fact_order_items', (SELECT count(*) FROM good_items), (SELECT count(*) FROM fact_order_items)
 )
 SELECT table_name, rows_loaded, n - rows_loaded AS rows_quarantined FROM counts""")
+
+
+_TIDY = "nullif(trim(regexp_replace({}, '[ \\t\\n\\r]+', ' ', 'g')), '')"
+PLACE_SPELLINGS_SQL = f"""
+SELECT nfc_normalize(upper({_TIDY.format('c.customer_state')})) AS customer_state,
+       nfc_normalize(lower({_TIDY.format('c.customer_city')})) AS customer_city,
+       count(DISTINCT customer_id) AS customers,
+       count(DISTINCT {{'state': c.customer_state, 'city': c.customer_city}}) AS spellings
+FROM raw_customers c GROUP BY 1, 2"""
+
+ERASE_PERSONS_SQL = with_star(""",
+persons AS (SELECT customer_unique_id FROM raw_customers GROUP BY 1 HAVING count(DISTINCT customer_id) >= 4),
+erased AS (
+  SELECT customer_id FROM raw_customers
+  WHERE customer_unique_id IN (SELECT customer_unique_id FROM persons WHERE customer_unique_id IS NOT NULL) AND customer_id IS NOT NULL
+)
+SELECT * REPLACE (CASE WHEN customer_id NOT IN (FROM erased) THEN customer_id END AS customer_id) FROM fact_orders""")
+
+CHANGED_MONTHS_SQL = f"""
+SELECT coalesce(a.month, b.month) AS month, coalesce(b.orders, 0) AS orders_before, coalesce(a.orders, 0) AS orders_after,
+       b.revenue AS revenue_before, a.revenue AS revenue_after
+FROM ({MONTHLY_REVENUE_SQL}) a FULL JOIN (
+  WITH earlier AS (SELECT * FROM raw_orders WHERE extracted_at <= TIMESTAMP '2024-01-01'), {star_ctes('earlier')}
+  SELECT month, sum(payment_value) AS revenue, count(*) AS orders FROM paid_orders GROUP BY month
+) b ON a.month IS NOT DISTINCT FROM b.month
+WHERE a.orders IS DISTINCT FROM b.orders OR a.revenue IS DISTINCT FROM b.revenue"""

@@ -23,7 +23,9 @@ from marketstar.operators import (
     operations,
     pareto,
     persons,
+    places,
     prediction,
+    profile,
     quality,
     reconciliation,
     revenue,
@@ -33,7 +35,8 @@ from marketstar.operators import (
 )
 from marketstar.plans import jobs
 from marketstar.runtime import checkpoint_root, scratch_folder
-from marketstar.sources.raw import read_raw_table, read_raw_tables
+from marketstar.sources import upkeep
+from marketstar.sources.raw import RAW_SCHEMAS, read_raw_table, read_raw_tables
 from marketstar.sources.warehouse import busiest_id, lookup_order_lines, write_lines_for_lookup
 
 
@@ -364,3 +367,34 @@ def run_rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_approx_best_sellers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.best_sellers_monthly(_orders(spark, tables_dir), _items(spark, tables_dir))
+
+
+# Profiles, places and upkeep of what is stored
+
+def run_profile_raw_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile the declared columns of the six raw tables."""
+    return profile.profile_tables(
+        {name: read_raw_table(spark, tables_dir, name).select(*schema.names) for name, schema in RAW_SCHEMAS.items()})
+
+
+def run_merge_place_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.merge_place_spellings(read_raw_table(spark, tables_dir, "raw_customers"))
+
+
+def run_erase_persons(spark: SparkSession, tables_dir: str, person_ids: Sequence[str] | None = None) -> DataFrame:
+    """Store customers and orders, then erase the given persons (by default those with four accounts or more)."""
+    folder, raw_customers = scratch_folder(spark, "star-erasure"), read_raw_table(spark, tables_dir, "raw_customers")
+    _customers(spark, tables_dir).write.parquet(f"{folder}/dim_customers")
+    _orders(spark, tables_dir).write.parquet(f"{folder}/fact_orders")
+    if person_ids is None:
+        erased = upkeep.persons_with_accounts(raw_customers)
+    else:
+        erased = spark.createDataFrame([(person,) for person in person_ids], "customer_unique_id string")
+    return upkeep.erase_persons(spark, folder, raw_customers, erased)
+
+
+def run_refresh_changed_months(spark: SparkSession, tables_dir: str, since: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Store the monthly revenue as it was at ``since``, then bring it up to date with all exports."""
+    folder = scratch_folder(spark, "monthly-revenue")
+    upkeep.refresh_monthly_report(spark, folder, revenue.monthly_revenue(run_fact_orders_as_of(spark, tables_dir, since)))
+    return upkeep.refresh_monthly_report(spark, folder, revenue.monthly_revenue(_orders(spark, tables_dir)))
