@@ -8,7 +8,8 @@ Texts are cut into short chunks that run side by side. A chunk's state map says
 how it turns the state before it into the state after it and a count. Wherever
 the tokenizer must begin a new piece, the state is known without looking back.
 So the map of nearly every chunk is constant but for the count of its first few
-bytes, and a scan over the chunks composes all maps in a few parallel steps.
+bytes. A chunk without such a place is run from every state that the chunk before
+it may end in, few as a rule, and a parallel prefix scan composes all maps.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from marketstar.llm.merges import MergeRules, byte_letters, merge_rules, read_tokenizer
 from marketstar.llm.texts import flat_utf8, text_slices
@@ -31,12 +34,20 @@ MAX_STATES = 200_000
 _LETTER, _NUMBER, _OTHER, _SPACE, _BLANK, _NONE = range(6)
 #: Code points with the Unicode property White_Space, other than the space.
 _BLANKS = [*range(9, 14), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+#: Unicode has no letters or numbers from here on, nor plans any.
+_LAST_LETTERS = 0x40000
 
 
 @lru_cache(1)
 def _classes() -> np.ndarray:
     first = {"L": _LETTER, "N": _NUMBER}
-    table = np.array([first.get(unicodedata.category(chr(c))[0], _OTHER) for c in range(0x110000)], np.uint8)
+    names = [unicodedata.category(chr(c)) for c in range(0x110000)]
+    table = np.array([first.get(name[0], _OTHER) for name in names], np.uint8)
+    # The tokenizer may know letters and numbers that Python's tables don't have yet.
+    unknown = [c for c, name in enumerate(names) if name == "Cn" and c < _LAST_LETTERS]
+    for kind, code in first.items():
+        marked = Replace(Regex(rf"\p{{{kind}}}"), " ").normalize_str("".join(map(chr, unknown)))
+        table[[c for c, mark in zip(unknown, marked) if mark == " "]] = code
     table[_BLANKS] = _BLANK
     table[32] = _SPACE
     return table
@@ -137,6 +148,50 @@ class CountingTransducer:
             moves = self.table[state, column]
         return moves >> 8, (moves & 255) - 128
 
+    def _run(self, raw: np.ndarray, begin: np.ndarray, size: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Last state and tokens of stretches in which no piece begins, each from a state of its own."""
+        state, count, at, step = state.copy(), np.zeros(len(begin), np.int64), np.arange(len(begin)), 0
+        while len(at):
+            state[at], gain = self._step(state[at], raw[begin[at] + step])
+            count[at] += gain
+            step += 1
+            at = at[size[at] > step]
+        return state, count
+
+    def _composed(
+        self, raw: np.ndarray, begin: np.ndarray, size: np.ndarray, follower: np.ndarray, chunk: np.ndarray, state: np.ndarray
+    ) -> np.ndarray:
+        """Tokens from each given chunk and state on, through all chunks that follow without a new piece.
+
+        ``follower`` is the next such chunk, or -1. Its map is worked out for every
+        state that a chunk before it is seen to end in. Runs from different states
+        soon agree, or repeat themselves, in which case equal chunks are run once.
+        """
+        content, ids = np.arange(len(begin)), {}
+        for i in np.flatnonzero(follower >= 0).tolist():
+            content[i] = ids.setdefault(raw[begin[i] : begin[i] + size[i]].tobytes(), i)
+        wanted = chunk << 32 | state
+        new, keys, results = np.unique(wanted), np.zeros(0, np.int64), {}
+        counts, onward = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        while len(new):
+            at, now = new >> 32, new & 0xFFFFFFFF
+            runs, of = np.unique(content[at] << 32 | now, return_inverse=True)
+            fresh = np.array([run for run in runs.tolist() if run not in results], np.int64)
+            ends, gains = self._run(raw, begin[fresh >> 32], size[fresh >> 32], fresh & 0xFFFFFFFF)
+            results.update(zip(fresh.tolist(), zip(ends.tolist(), gains.tolist())))
+            ends, gains = np.array([results[run] for run in runs.tolist()], np.int64).T
+            keys, counts = np.append(keys, new), np.append(counts, gains[of])
+            onward = np.append(onward, np.where(follower[at] >= 0, follower[at] << 32 | ends[of], -1))
+            new = np.setdiff1d(onward[onward >= 0], keys)
+
+        order = np.argsort(keys)
+        place = lambda some: np.searchsorted(keys, some, sorter=order)
+        counts = np.append(counts[order], 0)
+        jump = np.append(np.where(onward[order] >= 0, place(onward[order]), len(keys)), len(keys))
+        while (jump < len(keys)).any():
+            counts, jump = counts + counts[jump], jump[jump]
+        return counts[place(wanted)]
+
     def counts(self, raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The number of tokens of each text."""
         if len(self.states) > MAX_STATES:
@@ -168,23 +223,16 @@ class CountingTransducer:
             state[:running], gain = self._step(now, raw[at])
             count[:running] += gain
 
-        # Compose the maps: a chunk's first bytes run from the state that the chunk before it ends in.
+        # What comes before a chunk's first known state depends on the state that the chunk before it ends in.
         back = np.empty(len(order), np.int64)
         back[order] = np.arange(len(order))
-        previous = np.where(place > 0, back[np.maximum(order - 1, 0)], -1)
         waiting = np.flatnonzero(head > 0)
-        while len(waiting):
-            ready = waiting[state[previous[waiting]] != 1]
-            waiting = waiting[state[previous[waiting]] == 1]
-            at, now, step = ready, state[previous[ready]], 0
-            while len(at):
-                now, gain = self._step(now, raw[begin[at] + step])
-                count[at] += gain
-                step += 1
-                ended = head[at] == step
-                whole = ended & (head[at] == size[at])
-                state[at[whole]] = now[whole]
-                at, now = at[~ended], now[~ended]
+        before = state[back[order[waiting] - 1]].astype(np.int64)
+        follower = np.full(len(order), -1)
+        open_before = waiting[before == 1]
+        follower[back[order[open_before] - 1]] = open_before
+        known = before != 1
+        count[waiting[known]] += self._composed(raw, begin, head, follower, waiting, np.where(known, before, 0))[known]
         return np.bincount(owner, weights=count, minlength=len(sizes)).astype(np.int64)
 
 
