@@ -140,7 +140,7 @@ def compare_edited(
     guests = placed.where(opens).withColumn("part", F.element_at(ranges_before, order))
     dealt = (
         placed.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
-        .repartition(partitions, "part")
+        .repartitionById(partitions, "part")
         .sortWithinPartitions("part", "guest", F.desc("id"), F.xxhash64("text"))
     )
 

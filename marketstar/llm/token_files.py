@@ -89,7 +89,9 @@ def _library_encoder(content: bytes) -> TextEncoder:
 
 
 def open_folder(folder: str) -> tuple[pa.fs.FileSystem, str]:
-    """File system and path of a folder, given as a path or an address."""
+    """File system and path of a folder, given as a path or an address. ``s3a``, as Hadoop says, is ``s3``."""
+    if folder.startswith("s3a://"):
+        folder = f"s3://{folder.removeprefix('s3a://')}"
     return pa.fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else os.path.abspath(folder))
 
 
@@ -168,8 +170,9 @@ def write_token_files(
     document; a null or empty text has that id alone. The result lists the
     files as (part, path, n_ids), in order of part. A task that runs again
     writes a file under a new name, and only the files in the list count.
-    Rows whose id is null come first and are stored under the smallest number;
-    an empty table gives no files.
+    Rows whose id is null come first and are stored under the smallest number.
+    Rows that share an id stand in the order of their texts. An empty table
+    gives no files.
     """
     content = read_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     spark = texts.sparkSession
@@ -195,7 +198,7 @@ def write_token_files(
     ordered = (
         texts.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
         .repartitionByRange(default_partitions(spark), "id")
-        .sortWithinPartitions("id")
+        .sortWithinPartitions("id", "text")
         .withColumn("part", F.spark_partition_id())
     )
     files = ordered.mapInArrow(written, "part int, path string, n_ids long")
@@ -212,7 +215,7 @@ def read_token_files(files: DataFrame, id_column: str = "doc_id") -> DataFrame:
     spark = files.sparkSession
     listed = sorted(files.collect(), key=lambda row: row["part"])  # one row a file
     starts = np.cumsum([0, *(row["n_ids"] for row in listed)]).tolist()
-    rows = [(row["path"], start) for row, start in zip(listed, starts)]
+    rows = [(i, row["path"], start) for i, (row, start) in enumerate(zip(listed, starts))]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,6 +234,6 @@ def read_token_files(files: DataFrame, id_column: str = "doc_id") -> DataFrame:
                     })
                     i = j
 
-    paths = spark.createDataFrame(rows, "path string, before long").repartition(max(1, len(rows)), "before")
+    paths = spark.createDataFrame(rows, "file int, path string, before long").repartitionById(max(1, len(rows)), "file")
     out = paths.mapInArrow(read, "id long, start long, n_tokens long, ids_crc32 long")
     return out.withColumn("id", F.when(F.col("id") != -(2**63), F.col("id"))).withColumnRenamed("id", id_column)

@@ -1,10 +1,12 @@
-import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from marketstar.llm import token_files
 from marketstar.llm.bpe_codec import encode_texts
 from marketstar.llm.token_counts import count_tokens
 from marketstar.llm.token_files import TokenFile, pack_ids, read_token_files, unpack_ids, write_token_files
@@ -26,6 +28,15 @@ def test_counts_equal_the_library(documents, library):
         assert counted[i]["n_bytes"] == len((text or "").encode())
 
 
+def test_runs_without_a_break_and_new_letters_count_as_in_the_library(documents, library):
+    rng = random.Random(3)
+    letters = "".join(rng.choices("etaoinshrdlu", k=30000))
+    texts = ["a" * 100000, "ab" * 30000, "-=" * 20000, letters, f"x {letters[:2000]} y {letters[5000:9000]}'s", "\U0001E5F9'ssa \U0001E5F1\U000105C0b"]
+    counted = {row["doc_id"]: row["n_tokens"] for row in count_tokens(documents(texts)).collect()}
+    byte_level = library("byte_bpe_50k.json")
+    assert counted == {i: len(byte_level.encode(text, add_special_tokens=False).ids) for i, text in enumerate(texts)}
+
+
 def test_ids_and_decoded_text_equal_the_library(documents, library):
     texts = odd_texts()
     encoded = {row["doc_id"]: row for row in encode_texts(documents(texts)).collect()}
@@ -58,6 +69,18 @@ def test_token_files_hold_all_documents_in_order(documents, library, scratch):
         start += len(ids)
 
 
+def test_documents_of_one_id_are_written_in_order_of_their_texts(documents, scratch):
+    texts = [f"{word} text" * (i + 1) for i, word in enumerate("dbca")]
+    once = documents(texts).withColumn("doc_id", F.lit(7).cast("long"))
+    read = lambda rows, name: sorted(tuple(r) for r in read_token_files(write_token_files(rows, f"{scratch}/{name}")).collect())
+    assert read(once.repartition(4), "some") == read(once.orderBy(F.desc("text")).coalesce(1), "others")
+
+
+def test_hadoop_addresses_of_s3_are_understood():
+    system, path = token_files.open_folder("s3a://bucket/folder?region=us-east-1")
+    assert (system.type_name, path) == ("s3", "bucket/folder")
+
+
 def test_token_file_reads_any_stretch(documents, scratch):
     files = write_token_files(documents(["word " * 90000, "other words"]).coalesce(1), f"{scratch}/tokens").collect()
     file = TokenFile(max(files, key=lambda row: row["n_ids"])["path"])
