@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from codecs import charmap_decode
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from struct import pack
@@ -21,11 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstar.llm.merges import MergeRules, merge_rules, read_tokenizer
+from marketstar.llm.merges import MergeRules, byte_letters, merge_rules, read_tokenizer
 from marketstar.llm.texts import text_slices
 
 #: Encodings that a Python worker keeps from one slice of text to the next, in each of two tables.
 KEPT = 200_000
+#: Text that Python lower-cases as the library does, and that is in composed form already.
+LATIN = re.compile(r"[\t\r -~À-įı-ſ]*")
+#: Parts the ids of two stretches. No run of ids holds these four bytes, as the highest byte of each id is zero.
+BREAK = b"\xff" * 4
 
 
 def encode_words(words: Iterable[str], rules: MergeRules) -> Iterator[tuple[str, list[int]]]:
@@ -61,16 +66,17 @@ def encode_words(words: Iterable[str], rules: MergeRules) -> Iterator[tuple[str,
         yield word, ids[::-1]
 
 
-def ascii_words(content: bytes) -> re.Pattern:
-    """The file's split pattern for lower-case printable ASCII text, whose letters stand for themselves."""
+def latin_words(content: bytes) -> re.Pattern:
+    """The file's split pattern for lower-case text of ``LATIN`` characters. Line breaks, which part stretches, are found too."""
     split = json.loads(content)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-    return re.compile(split.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
+    return re.compile(split.replace(r"\p{L}", "a-zÀ-ÖØ-öø-įı-ſ").replace(r"\p{N}", "0-9") + "|\n")
 
 
 class TrieEncoder:
     """Encodes stretches of text between spaces, for tokenizers that drop white space between words.
 
-    A special token's string can't be mistaken for a word: the split pattern parts its signs from its letters.
+    Stretches of Latin text are lower-cased and split all at once; the library does so for each of the others. A special
+    token's string can't be mistaken for a word: the split pattern parts its signs from its letters.
     """
 
     def __init__(self, content: bytes, keep: int = KEPT):
@@ -81,40 +87,46 @@ class TrieEncoder:
         library = Tokenizer.from_str(content.decode())
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         self.special = re.compile("(" + "|".join(map(re.escape, self.rules.special)) + ")")
-        self.plain = ascii_words(content)
-        self.kept: dict[str, bytes] = {}
+        self.latin = latin_words(content)
+        self.letters = "".join(byte_letters())
+        special = {token: np.uint32(i).tobytes() for token, i in self.rules.special.items()}
+        self.fixed = {"": b"", self.letters[ord("\n")]: BREAK, **special}
+        self.kept: dict[str, bytes] = {**self.fixed}
 
     def _encode(self, words: set[str]) -> Iterator[tuple[str, list[int]]]:
         return encode_words(words, self.rules)
 
-    def _words(self, text: str) -> list[str]:
-        if text.isascii() and text.isprintable():
-            text = text.lower()
-            return [text] if text.isalpha() else self.plain.findall(text)
-        text = self.normalizer.normalize_str(text)
-        return [word for word, _ in self.splitter.pre_tokenize_str(text)]
+    def _latin_words(self, text: str) -> list[str]:
+        """The words of Latin text, and its line breaks, in the vocabulary's letters."""
+        words = " ".join(self.latin.findall(text.lower()))
+        return charmap_decode(words.encode(), "strict", self.letters)[0].split(self.letters[ord(" ")])
+
+    def _words(self, stretch: str) -> list[str]:
+        words = []
+        for i, part in enumerate(self.special.split(stretch)):
+            if i % 2:
+                words.append(part)
+            elif LATIN.fullmatch(part):
+                words += self._latin_words(part)
+            else:
+                words += [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part))]
+        return words
 
-    def __call__(self, stretches: list[str]) -> Iterator[bytes]:
+    def __call__(self, stretches: list[str]) -> list[bytes]:
         if len(self.kept) > self.keep:
-            self.kept = {}
-        split = []
-        for stretch in stretches:
-            if "<" in stretch and (parts := self.special.split(stretch))[1:]:
-                words = [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self._words(part))]
-            else:
-                words = self._words(stretch)
-            split.append(words)
-        for special, i in self.rules.special.items():
-            self.kept[special] = np.uint32(i).tobytes()
-        new = {word for words in split for word in words}.difference(self.kept)
-        for word, ids in self._encode(new):
+            self.kept = {**self.fixed}
+        others = {i: self._words(x) for i, x in enumerate(stretches) if "<" in x or not LATIN.fullmatch(x)}
+        latin = self._latin_words("\n".join(["" if i in others else x for i, x in enumerate(stretches)]))
+        for word, ids in self._encode(set(latin).union(*others.values()).difference(self.kept)):
             self.kept[word] = pack("<%dI" % len(ids), *ids)
-        for words in split:
-            yield b"".join([self.kept[word] for word in words])
+        encoded = b"".join(map(self.kept.__getitem__, latin)).split(BREAK)
+        for i, words in others.items():
+            encoded[i] = b"".join(map(self.kept.__getitem__, words))
+        return encoded
 
 
 class TextEncoder:
-    """Token ids of whole texts, encoding each distinct stretch between spaces once while it is kept."""
+    """Token ids of whole texts, encoding each distinct stretch between spaces and line ends once while it is kept."""
 
     def __init__(self, encode_stretches: Callable[[list[str]], Iterable[bytes]], keep: int = KEPT):
         self.keep = keep
@@ -125,7 +137,7 @@ class TextEncoder:
         """The ids of each text as 32-bit little-endian numbers; a null text has none."""
         if len(self.kept) > self.keep:
             self.kept = {"": b""}
-        split = [(text or "").split(" ") for text in texts]
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         new = list(set().union(*split).difference(self.kept))
         self.kept.update(zip(new, self.encode_stretches(new)))
         return [b"".join(map(self.kept.__getitem__, stretches)) for stretches in split]

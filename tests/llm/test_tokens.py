@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketstar.llm import token_files
-from marketstar.llm.bpe_codec import encode_texts
+from marketstar.llm.bpe_codec import TrieEncoder, encode_texts
+from marketstar.llm.merges import read_tokenizer
 from marketstar.llm.token_counts import count_tokens
 from marketstar.llm.token_files import TokenFile, pack_ids, read_token_files, unpack_ids, write_token_files
 from odd_texts import odd_texts
@@ -47,6 +48,16 @@ def test_ids_and_decoded_text_equal_the_library(documents, library):
         assert encoded[i]["decoded"] == words.decode(ids, skip_special_tokens=False)
 
 
+def test_latin_stretches_are_split_at_once_as_the_library_does(library, tokenizer_dir):
+    rng = random.Random(9)
+    letters = [chr(i) for i in (9, 13, *range(33, 127), *range(0xC0, 0x130), *range(0x131, 0x180))]
+    stretches = letters + ["".join(rng.choices([*letters, "'s", "'RE", "<|endoftext|>"], k=rng.randint(2, 9))) for _ in range(5000)]
+    encoder, words = TrieEncoder(read_tokenizer(os.path.join(tokenizer_dir, "word_bpe_49k.json"))), library("word_bpe_49k.json")
+    encoder.splitter = None  # which takes one stretch at a time
+    for stretch, ids in zip(stretches, encoder(stretches), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == words.encode(stretch, add_special_tokens=False).ids, stretch
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packed_ids_come_back(bits):
     rng = np.random.default_rng(bits)
