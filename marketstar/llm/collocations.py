op13_collocations: count hashes of pairs and triples before phrases

Symptom: The phrase counts shuffled 1582 MB for 0.51 GB of documents and 213 MB for 0.10 GB, growing with power 1.25.
Evidence: Two thirds of it were texts of word pairs that occur once or twice. The more words pass the threshold of frequent words, the more such pairs are counted, and likewise longer phrases.
Fix: Two passes count 40-bit hashes of all pairs and of triples made of frequent pairs; only words and phrases that pass their filter are then counted as texts. Pairs are dealt out before they are summed, so no map task holds a table of rare pairs.
Effect: at 0.6 GB of input CPU 764 -> 637 s, shuffle 1.60 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.82 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 436 -> 638 MB; at 6 GB of input CPU 10039 -> 5495 s, shuffle 18.93 -> 13.67 GB, spill 15.94 -> 0.00 GB, read 18.26 -> 18.19 GB, longest task 100 -> 57 s, peak JVM execution memory of a task 885 -> 705 MB; with hot keys, at 0.6 GB of input CPU 326 -> 288 s, shuffle 0.35 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.53 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 136 -> 302 MB.

@@ -1,9 +1,11 @@
 """Mine phrases whose words occur together more often than chance.
 
-Phrases of one to five words are counted in three passes over the texts. Each pass
-only counts phrases whose parts were frequent in the one before, which a filter
-of a fixed size tells. The filter may let rare phrases through, never hold back
-frequent ones, and exact counts decide.
+Phrases of one to five words are counted in three passes over the texts. The first
+two only count hashes: those of all pairs, then those of triples made of frequent
+pairs. A filter of a fixed size remembers the frequent ones. The last pass counts
+words and those phrases that pass the filter, or whose triples all do, so that few
+phrases move between tasks as texts. The filter may let rare phrases through, never
+hold back frequent ones, and exact counts decide.
 
 The counts then form sorted streams. Merged in the order of their first words
 with the phrases that begin with them, and in that of their last words with those
@@ -29,6 +31,8 @@ WORDS, LEAST, TOP = 5, 100, 2000
 UNKNOWN = "und"
 #: Size of the filter for frequent phrases: 4 MB, which holds some four million of them well.
 FILTER_BITS = 25
+#: Low bits of a hash that are not counted, as fewer bytes then move. Phrases that share the other 40 pass the filter together.
+SPARE_BITS = np.uint64(24)
 #: Text bytes that are counted together before their counts are passed on.
 SLICE_BYTES = 4 << 20
 
@@ -98,66 +102,90 @@ def _passes(filter_: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return ((filter_[places >> 6] >> (places & 63).astype(np.uint64)) & np.uint64(1)).all(axis=1)
 
 
-def _count(batches: Iterator[pa.RecordBatch], sizes: range, filter_: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Phrases of the given sizes with their counts in a slice of text, and all words under the empty phrase.
+def _short_keys(words: Words, first: np.ndarray, count: int) -> np.ndarray:
+    return words.keys(first, count) >> SPARE_BITS << SPARE_BITS
 
-    Of several words, only phrases whose parts of ``sizes.start - 1`` words all pass the filter are counted.
+
+def _begins(words: Words, count: int) -> np.ndarray:
+    """Where phrases of ``count`` words begin."""
+    every = np.arange(len(words.text))
+    return every[every + count <= words.piece_end]
+
+
+def _refused(words: Words, filter_: np.ndarray, count: int) -> np.ndarray:
+    """How many words before each place begin no phrase of ``count`` words that passes the filter."""
+    good, first = np.zeros(len(words.text), bool), _begins(words, count)
+    good[first] = _passes(filter_, _short_keys(words, first, count))
+    return np.concatenate(([0], np.cumsum(~good)))
+
+
+def _made_of(words: Words, count: int, part: int, refused: np.ndarray) -> np.ndarray:
+    """Where phrases of ``count`` words begin of whose parts of ``part`` words none was refused."""
+    first = _begins(words, count)
+    return first[refused[first + count - part + 1] == refused[first]]
+
+
+def _count_hashes(batches: Iterator[pa.RecordBatch], count: int, filter_: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Hashes of all pairs, or of the triples whose pairs pass the filter, with their counts in a slice of text."""
+    for part in text_slices(batches, "text", SLICE_BYTES):
+        words = read_words(part.column("text"), part.column("lang"))
+        first = _begins(words, 2) if count == 2 else _made_of(words, count, 2, _refused(words, filter_, 2))
+        keys, times = np.unique(_short_keys(words, first, count), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], ["key", "times"])
+
+
+def _count_phrases(batches: Iterator[pa.RecordBatch], most: int, filter_: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Words and phrases of up to ``most`` words with their counts in a slice of text, and all words under the empty phrase.
+
+    Pairs and triples are only counted if they pass the filter, and longer phrases if all their triples do.
     """
     for part in text_slices(batches, "text", SLICE_BYTES):
         languages = part.column("lang")
         words = read_words(part.column("text"), languages)
-        every = np.arange(len(words.text))
-        if filter_ is None:
-            totals = np.bincount(words.text, minlength=len(part))
-            yield pa.RecordBatch.from_arrays([languages, pa.array([""] * len(part)), pa.array(totals)], ["lang", "phrase", "times"])
-            good = np.ones(len(every), bool)
-        else:
-            good = np.zeros(len(every), bool)
-            whole = every[every + sizes.start - 1 <= words.piece_end]
-            good[whole] = _passes(filter_, words.keys(whole, sizes.start - 1))
-        refused = np.concatenate(([0], np.cumsum(~good)))
-        for count in sizes:
-            first = every[every + count <= words.piece_end]
-            parts = count - sizes.start + 2 if filter_ is not None else 1
-            first = first[refused[first + parts] == refused[first]]
+        totals = np.bincount(words.text, minlength=len(part))
+        yield pa.RecordBatch.from_arrays([languages, pa.array([""] * len(part)), pa.array(totals)], ["lang", "phrase", "times"])
+        for count in range(1, most + 1):
+            if count in (2, 3):
+                refused = _refused(words, filter_, count)
+            first = _begins(words, 1) if count == 1 else _made_of(words, count, min(count, 3), refused)
             _, seen, times = np.unique(words.keys(first, count), return_index=True, return_counts=True)
             first = first[seen]
             yield pa.RecordBatch.from_arrays(
                 [languages.take(pa.array(words.text[first])), words.phrases(first, count), pa.array(times)], ["lang", "phrase", "times"])
 
 
-def _filter_words(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    """Bits of the filter that some phrases of ``count`` words set, as (slot, bits)."""
-    for part in text_slices(batches, "phrase"):
-        words = read_words(part.column("phrase"), part.column("lang"))
-        first = np.flatnonzero(np.diff(words.text, prepend=-1))
-        places = np.unique(_places(words.keys(first, count)))
+def _filter_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bits of the filter that some hashes set, as (slot, bits)."""
+    for part in batches:
+        places = np.unique(_places(part.column("key").to_numpy().view(np.uint64)))
         bits = np.uint64(1) << (places & 63).astype(np.uint64)
         yield pa.RecordBatch.from_arrays([pa.array(places >> 6), pa.array(bits.view(np.int64))], ["slot", "bits"])
 
 
+def frequent_filter(texts: DataFrame, least: int, words: int) -> np.ndarray:
+    """A filter that all phrases of two or three words pass that occur ``least`` times, those of three only if ``words`` allows them."""
+    filter_ = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    for count in range(2, min(words, 3) + 1):
+        counted = texts.mapInArrow(lambda batches, count=count, known=filter_: _count_hashes(batches, count, known), "key long, times long")
+        if count == 2:  # most pairs are rare, so a task that sums them before they are dealt out fills its memory for little
+            counted = counted.repartition("key")
+        frequent = counted.groupBy("key").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+        slots = frequent.select("key").mapInArrow(_filter_words, "slot long, bits long")
+        slots = slots.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toPandas()
+        filter_ = filter_.copy()
+        filter_[slots["slot"].to_numpy(np.int64)] |= slots["bits"].to_numpy(np.int64).view(np.uint64)
+    return filter_
+
+
 def frequent_phrases(texts: DataFrame, least: int, words: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``words`` words that occur ``least`` times, as (lang, phrase, size, times), and all words by language."""
-    spark, filter_, found = texts.sparkSession, None, None
-    for turn, sizes in enumerate((range(1, 2), range(2, 3), range(3, words + 1))):
-        if not len(sizes):
-            continue
-        counted = texts.mapInArrow(
-            lambda batches, sizes=sizes, filter_=filter_: _count(batches, sizes, filter_), "lang string, phrase string, times long")
-        counted = counted.groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
-        counted.where((F.col("times") >= least) | (F.col("phrase") == "")).write.parquet(f"{folder}/{turn}")
-        kept = spark.read.parquet(f"{folder}/{turn}")
-        if not turn:
-            totals = kept.where("phrase = ''").select("lang", F.col("times").alias("n"))
-            kept = kept.where("phrase <> ''")
-        found = kept if found is None else found.unionByName(kept)
-        if sizes.stop <= words:
-            slots = kept.select("lang", "phrase").mapInArrow(
-                lambda batches, count=sizes.start: _filter_words(batches, count), "slot long, bits long")
-            slots = slots.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toPandas()
-            filter_ = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-            filter_[slots["slot"].to_numpy(np.int64)] = slots["bits"].to_numpy(np.int64).view(np.uint64)
-    return found.withColumn("size", F.size(F.split("phrase", " "))), totals
+    filter_ = frequent_filter(texts, least, words)
+    counted = texts.mapInArrow(lambda batches: _count_phrases(batches, words, filter_), "lang string, phrase string, times long")
+    counted = counted.groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
+    counted.where((F.col("times") >= least) | (F.col("phrase") == "")).write.parquet(f"{folder}/phrases")
+    kept = texts.sparkSession.read.parquet(f"{folder}/phrases")
+    totals = kept.where("phrase = ''").select("lang", F.col("times").alias("n"))
+    return kept.where("phrase <> ''").withColumn("size", F.size(F.split("phrase", " "))), totals
 
 
 def collocations(
