@@ -18,12 +18,10 @@ ROW, BROKEN = "row_number", "broken_constraint"
 REQUIRED = ("fact_order_items_order_fk",)
 
 
-def judge_rows(rows: DataFrame, name: str, accepted: dict[str, DataFrame]) -> DataFrame:
-    """``rows`` of star table ``name`` with the first constraint that each breaks, or NULL.
+def judge_references(rows: DataFrame, name: str, accepted: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` of star table ``name`` with the first reference that each breaks, or NULL.
 
-    ``rows`` carry a stored number in ``row_number``; ``accepted`` holds the
-    accepted rows of the parent tables. References are checked before the
-    primary key, so a row with a missing parent never displaces a good one.
+    ``accepted`` holds the accepted rows of the parent tables.
     """
     judged = rows.withColumn(BROKEN, F.lit(None).cast("string"))
     for constraint, table, key, parent in FOREIGN_KEYS:
@@ -35,6 +33,16 @@ def judge_rows(rows: DataFrame, name: str, accepted: dict[str, DataFrame]) -> Da
         if constraint not in REQUIRED:
             missing &= F.col(key).isNotNull()
         judged = judged.withColumn(BROKEN, F.coalesce(BROKEN, F.when(missing, F.lit(constraint)))).drop("_parent")
+    return judged
+
+
+def judge_keys(judged: DataFrame, name: str) -> DataFrame:
+    """Rows of ``judge_references`` that also name the primary key, where they break that.
+
+    The rows carry a stored number in ``row_number`` and are read twice, so they
+    are stored with their broken references. These come first: a row with a
+    missing parent never displaces a good one.
+    """
     for constraint, table, key in PRIMARY_KEYS:
         if table != name:
             continue
