@@ -42,9 +42,12 @@ def repeat_purchase_rate(fact_orders: DataFrame, min_orders: int = 2) -> DataFra
                     "total_customers", "repeat_customers"))
 
 
-def top_customers_by_clv(fact_orders: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` customers with the highest paid spend; ties by customer id."""
-    return (customer_spend(fact_orders)
+def top_customers_by_clv(fact_orders: DataFrame, n: int = 20, spend: DataFrame | None = None) -> DataFrame:
+    """The ``n`` customers with the highest paid spend; ties by customer id.
+
+    ``spend`` is the ``customer_spend`` of these orders, if it is at hand.
+    """
+    return ((customer_spend(fact_orders) if spend is None else spend)
             .select("customer_id",
                     money(F.col("spend")).alias("lifetime_value"),
                     F.col("paid_orders").alias("total_orders"),
@@ -71,10 +74,13 @@ def _band(value: Column, edges: tuple[int, ...]) -> tuple[Column, Column]:
     return label.otherwise(F.lit(labels[-1])), index.otherwise(F.lit(len(edges)))
 
 
-def clv_distribution(fact_orders: DataFrame, edges: tuple[int, ...] = CLV_EDGES) -> DataFrame:
-    """Customers and mean lifetime value per spend band, lowest band first."""
+def clv_distribution(fact_orders: DataFrame, edges: tuple[int, ...] = CLV_EDGES, spend: DataFrame | None = None) -> DataFrame:
+    """Customers and mean lifetime value per spend band, lowest band first.
+
+    ``spend`` is the ``customer_spend`` of these orders, if it is at hand.
+    """
     label, index = _band(F.col("spend"), tuple(edges))
-    return (customer_spend(fact_orders)
+    return ((customer_spend(fact_orders) if spend is None else spend)
             .select(label.alias("clv_bucket"), index.alias("_band"), "spend")
             .groupBy("clv_bucket", "_band")
             .agg(F.count(F.lit(1)).alias("customers"), F.sum("spend").alias("_spend"))

@@ -30,10 +30,10 @@ SEGMENT_RULES = (
 DEFAULT_SEGMENT = "Others"
 
 
-def _rfm_exact(fact_orders: DataFrame) -> DataFrame:
+def _rfm_exact(fact_orders: DataFrame, spend: DataFrame | None) -> DataFrame:
     """Per paying customer: recency days, frequency and exact monetary spend."""
     anchor = fact_orders.agg(F.max("order_purchase_timestamp")).scalar()
-    return customer_spend(fact_orders).select(
+    return (customer_spend(fact_orders) if spend is None else spend).select(
         "customer_id",
         whole_days_between(F.col("last_paid_purchase"), anchor).alias("recency_days"),
         F.col("paid_orders").alias("frequency"),
@@ -41,23 +41,25 @@ def _rfm_exact(fact_orders: DataFrame) -> DataFrame:
     )
 
 
-def rfm_base(fact_orders: DataFrame) -> DataFrame:
+def rfm_base(fact_orders: DataFrame, spend: DataFrame | None = None) -> DataFrame:
     """Recency, frequency and spend per paying customer.
 
     Recency counts whole days from the customer's last paid purchase to the
-    latest purchase among all orders, paid or not.
+    latest purchase among all orders, paid or not. ``spend`` is the
+    ``customer_spend`` of these orders, if it is at hand.
     """
-    return _rfm_exact(fact_orders).select(
+    return _rfm_exact(fact_orders, spend).select(
         "customer_id", "recency_days", "frequency", money(F.col("monetary")).alias("monetary_total"))
 
 
-def rfm_scores_exact(fact_orders: DataFrame, partitions: int | None = None) -> DataFrame:
+def rfm_scores_exact(fact_orders: DataFrame, partitions: int | None = None, spend: DataFrame | None = None) -> DataFrame:
     """Scores with the exact monetary sum kept for later aggregation.
 
     One global order serves all three scores: each customer takes part once per
-    measure, and the measures follow each other in it.
+    measure, and the measures follow each other in it. ``spend`` is the
+    ``customer_spend`` of these orders, if it is at hand.
     """
-    base = _rfm_exact(fact_orders)
+    base = _rfm_exact(fact_orders, spend)
     exact = lambda column: column.cast("decimal(38,2)").alias("value")
     measures = {"recency_days": F.col("recency_days"), "frequency": -F.col("frequency"), "monetary": -F.col("monetary")}
     entries = base.select("customer_id", F.inline(F.array(*[

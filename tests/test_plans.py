@@ -2,7 +2,11 @@
 
 import pytest
 
-from marketstar.plans import runs
+from marketstar.operators.cleaning import build_star
+from marketstar.operators.customers import clv_distribution, top_customers_by_clv
+from marketstar.operators.rfm import rfm_base
+from marketstar.plans import jobs, runs
+from marketstar.sources.raw import read_raw_tables
 
 BATCH_REPORTS = [
     "run_monthly_revenue", "run_monthly_kpis", "run_revenue_by_state", "run_category_revenue",
@@ -37,3 +41,12 @@ def test_monthly_revenue_reads_three_order_columns(spark, data_dir):
     plan = physical_plan(spark, runs.run_monthly_revenue(spark, str(data_dir / "sf0.001")), "pruned_revenue")
     scan = next(line for line in plan.splitlines() if "raw_orders.parquet" in line)
     assert scan.split("ReadSchema: struct<")[1].count(":") == 3
+
+
+def test_report_batch_sums_customer_spend_once(spark, data_dir):
+    star = jobs.materialize(build_star(read_raw_tables(spark, str(data_dir / "sf0.001"))))
+    reports, orders = jobs.analysis_reports(star), star.fact_orders
+    alone = {"top_customers_by_clv": top_customers_by_clv(orders), "clv_distribution": clv_distribution(orders), "rfm_base": rfm_base(orders)}
+    for name, report in alone.items():
+        assert "hashpartitioning(customer_id" not in physical_plan(spark, reports[name], name), name
+        assert sorted(map(str, reports[name].collect())) == sorted(map(str, report.collect())), name
